@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from telemetra.functions.identity import device_key
 from telemetra.functions.times import iso_utc, parse_instant
@@ -21,7 +20,7 @@ from telemetra.schemas import EDGE_LOG_COLUMNS, ENVELOPE_FIELDS
 from telemetra.settings import ARRIVAL_CHUNK_MS, EPOCH_START, PAGE_SIZE
 from telemetra.sources.spread import spread
 
-EDGE_FILE_SCHEMA = StructType.fromDDL(
+EDGE_FILE_SCHEMA = (
     "id bigint, received_at string, topic string, tenant_id string, line_id string, process string, "
     "device_type string, metric string, payload string, source_file string"
 )

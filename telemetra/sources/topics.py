@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from telemetra.functions.times import parse_instant
 from telemetra.operators.parse import JSON_OPTIONS
@@ -19,7 +18,7 @@ from telemetra.schemas import CANONICAL_FIELDS, KPI_FIELDS, MESSAGE_COLUMNS
 from telemetra.settings import KPI_TOPIC, PARSED_TOPIC, RAW_TOPICS
 from telemetra.sources.spread import spread
 
-MESSAGE_SCHEMA = StructType.fromDDL(
+MESSAGE_SCHEMA = (
     "key string, value string, topic string, `partition` int, `offset` bigint, `timestamp` timestamp"
 )
 

@@ -47,11 +47,11 @@ def dedup_ttl(
     """
     order = list(order)
     columns = df.columns
-    d = df.withColumn("_t", F.unix_millis(F.col(time_col)))
-    conditions = [F.col(c).isNotNull() for c in [*key, "_t"]]
+    t = F.unix_millis(F.col(time_col))
+    conditions = [F.col(c).isNotNull() for c in key] + [t.isNotNull()]
     if eligible is not None:
         conditions.append(F.coalesce(F.col(eligible), F.lit(False)))
-    d = d.withColumn("_has_key", reduce(lambda a, b: a & b, conditions))
+    d = df.withColumns({"_t": t, "_has_key": reduce(lambda a, b: a & b, conditions)})
 
     # Rows without a full key are kept and touch no state.  They ride in the
     # same shuffle, spread over buckets of a hash of their arrival position, so

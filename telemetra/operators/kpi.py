@@ -29,10 +29,14 @@ WINDOW_GROUP = KPI_GROUP + ("window_start", "window_end")
 
 
 def assign_event_time(df: DataFrame, edge_col: str = "edge_ingest_time", broker_col: str = "timestamp") -> DataFrame:
-    """Add record_time (edge time, else broker time, in whole milliseconds) and from_broker."""
+    """Add record_time (edge time, else broker time, in whole milliseconds) and from_broker.
+
+    Inputs without a broker column (edge history) use the edge time alone.
+    """
     edge = F.col(edge_col)
+    broker = F.col(broker_col) if broker_col in df.columns else F.lit(None).cast("timestamp")
     return df.withColumns({
-        "record_time": truncate_millis(F.coalesce(edge, F.col(broker_col))),
+        "record_time": truncate_millis(F.coalesce(edge, broker)),
         "from_broker": edge.isNull(),
     })
 

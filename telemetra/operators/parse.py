@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.frames import decode_frame, frame_bytes
 from telemetra.functions.identity import source_id
+from telemetra.functions.json_parse import with_parsed_json
 from telemetra.functions.times import parse_instant
 from telemetra.schemas import CANONICAL_COLUMNS, ROUTING_FIELDS
 from telemetra.settings import DEFAULT_VALUE_PATH, ensure_parser_settings
@@ -54,7 +55,7 @@ def parse_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """
     ensure_parser_settings(raw.sparkSession)
     v = F.col(value_col)
-    df = raw.withColumn("_env", F.from_json(v, ENVELOPE_SCHEMA, JSON_OPTIONS))
+    df = with_parsed_json(raw, v, ENVELOPE_SCHEMA, JSON_OPTIONS, "_env")
     received = F.col("_env.received_at")
     # Each intermediate is its own column so the optimizer evaluates it once per row.
     df = df.withColumn("_edge_time", parse_instant(received))
@@ -68,7 +69,13 @@ def parse_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
     for name in ROUTING_FIELDS + ("payload",):
         cols[name] = F.when(ok, F.col(f"_env.{name}"))
     cols["parse_error"] = F.when(F.col("_failed"), F.lit(PARSE_FAILED))
-    return df.withColumns(cols).drop("_env", "_edge_time", "_failed")
+    return _finish(df, cols, ("_env", "_edge_time", "_failed"))
+
+
+def _finish(df: DataFrame, cols: dict[str, Column], scratch: tuple[str, ...]) -> DataFrame:
+    """One projection that sets ``cols`` and leaves out the scratch columns."""
+    keep = [F.col(f"`{c}`") for c in df.columns if c not in cols and c not in scratch]
+    return df.select(*keep, *[c.alias(n) for n, c in cols.items()])
 
 
 def _split_path(path: str) -> tuple[str, str]:
@@ -98,23 +105,24 @@ def parse_uplink(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) ->
             fields.append(head)
     schema = ", ".join(f"`{f}` variant" for f in fields) + f", {_CORRUPT} string"
     payload = F.col("payload")
-    df = df.withColumn("_up", F.from_json(payload, schema, JSON_OPTIONS))
+    df = with_parsed_json(df, payload, schema, JSON_OPTIONS, "_up")
 
     def text(field: str, path: str = "$") -> Column:
         return F.try_variant_get(F.col(f"_up.`{field}`"), path, "string")
 
-    df = df.withColumn("_dev_text", F.nullif(
-        F.when(F.col("_up.eventTime").isNotNull(), text("eventTime")).otherwise(text("time")), F.lit("")
-    ))
+    df = df.withColumns({
+        "_dev_text": F.nullif(
+            F.when(F.col("_up.eventTime").isNotNull(), text("eventTime")).otherwise(text("time")), F.lit("")
+        ),
+        "_fd": F.try_variant_get(F.col("_up.fCnt"), "$", "double"),
+    })
     df = df.withColumn("_dev_time", parse_instant(F.col("_dev_text")))
-    df = df.withColumn("_fd", F.try_variant_get(F.col("_up.fCnt"), "$", "double"))
     already = F.col("parse_error").isNotNull()
     df = df.withColumn("_fail_here", ~already & (
         (payload.isNotNull() & _not_json(payload, F.col("_up")))
         | (F.col("_dev_text").isNotNull() & F.col("_dev_time").isNull())
     ))
-    df = df.withColumn("_ok", ~already & ~F.col("_fail_here"))
-    ok = F.col("_ok")
+    ok = ~already & ~F.col("_fail_here")
 
     fd = F.col("_fd")
     in_range = (fd > F.lit(-2147483649.0)) & (fd < F.lit(2147483648.0))
@@ -139,7 +147,7 @@ def parse_uplink(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) ->
         "value_num": F.when(ok, value_num),
         "parse_error": F.when(already | F.col("_fail_here"), F.lit(PARSE_FAILED)),
     }
-    return df.withColumns(cols).drop("_up", "_dev_text", "_dev_time", "_fd", "_fail_here", "_ok")
+    return _finish(df, cols, ("_up", "_dev_text", "_dev_time", "_fd", "_fail_here"))
 
 
 def decode_sensor_frames(df: DataFrame, data_col: str = "data") -> DataFrame:
@@ -148,7 +156,7 @@ def decode_sensor_frames(df: DataFrame, data_col: str = "data") -> DataFrame:
     Invalid, empty or short frames give four nulls; the record stays valid.
     """
     d = df.withColumn("_frame", frame_bytes(F.col(data_col)))
-    return d.withColumns(decode_frame(F.col("_frame"))).drop("_frame")
+    return _finish(d, decode_frame(F.col("_frame")), ("_frame",))
 
 
 def select_metric_value(df: DataFrame) -> DataFrame:

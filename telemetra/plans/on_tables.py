@@ -102,6 +102,16 @@ def edge_backfill_publish(spark: SparkSession, folder: str, start=None, cutoff=N
     return edge.to_messages(backfill_range(spark, folder, start, cutoff))
 
 
+def publish_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every edge row's envelope to its topic under a fresh folder and read the records back."""
+    from telemetra.settings import new_run_dir
+    from telemetra.sinks.messages import read_written, write_messages
+
+    target = new_run_dir(spark, "publish_raw")
+    write_messages(edge.to_messages(_edge(spark, folder)).select("topic", "key", "value"), target, 0)
+    return read_written(spark, target).select("topic", "key", "value")
+
+
 def edge_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     events = edge_jobs.edge_canonical_events(_edge(spark, folder))
     kpis = daily_kpis(tumbling_window(select_weighings(events)))

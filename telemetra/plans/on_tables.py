@@ -361,3 +361,47 @@ def approx_distinct_devices_daily(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_unit_weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unit_weight_quantiles(tumbling_window(select_weighings(_events(spark, folder))))
+
+
+# --- streaming forms ---------------------------------------------------------
+
+def dedup_ttl_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from telemetra.settings import new_run_dir
+    from telemetra.sources.topics import read_message_stream
+    from telemetra.streaming.jobs import dedup_decisions_stream
+
+    out = dedup_decisions_stream(read_message_stream(spark, folder, "raw_messages.parquet"),
+                                 new_run_dir(spark, "dedup_ttl_stream"))
+    return spark.read.parquet(out)
+
+
+def running_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from telemetra.settings import new_run_dir
+    from telemetra.sources.topics import read_message_stream
+    from telemetra.streaming.jobs import kpi_updates_stream, last_values
+
+    updates = kpi_updates_stream(read_message_stream(spark, folder, "bus_messages.parquet"),
+                                 new_run_dir(spark, "running_kpis_stream"))
+    return last_values(spark, updates)
+
+
+def tail_edge_logs(spark: SparkSession, folder: str, start=None) -> DataFrame:
+    from telemetra.settings import EPOCH_START, new_run_dir
+    from telemetra.streaming.jobs import edge_log_stream
+    from telemetra.streaming.runner import run_to_parquet
+
+    stream = edge_log_stream(spark, folder, "edge_logs.parquet", start or EPOCH_START)
+    return spark.read.parquet(run_to_parquet(stream, new_run_dir(spark, "tail_edge_logs")))
+
+
+def edge_realtime_publish(spark: SparkSession, folder: str, start=None) -> DataFrame:
+    import os
+
+    from telemetra.settings import EPOCH_START, new_run_dir
+    from telemetra.sinks.messages import read_written
+    from telemetra.streaming.jobs import run_realtime_publish
+
+    run = new_run_dir(spark, "edge_realtime_publish")
+    target = os.path.join(run, "topics")
+    run_realtime_publish(spark, folder, target, run, start or EPOCH_START, "edge_logs.parquet")
+    return read_written(spark, target).select("topic", "key", "value", "source_file", "id", "received_at")

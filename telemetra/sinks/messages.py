@@ -18,9 +18,13 @@ def batch_folder(target: str, batch_id: int | str) -> str:
     return os.path.join(target, f"batch={batch_id}")
 
 
-def write_messages(messages: DataFrame, target: str, batch_id: int | str) -> DataFrame:
-    """Write messages with a topic; return the ones without a topic, which have no destination."""
-    routed = messages.filter(F.col("topic").isNotNull())
+def write_messages(messages: DataFrame, target: str, batch_id: int | str, drop_unrouted: bool = True) -> DataFrame:
+    """Write messages by topic; return the ones without a topic, which have no destination.
+
+    With ``drop_unrouted`` off, messages without a topic are kept under the
+    null-topic partition instead, so nothing is lost.
+    """
+    routed = messages.filter(F.col("topic").isNotNull()) if drop_unrouted else messages
     routed.write.mode("overwrite").partitionBy("topic").parquet(batch_folder(target, batch_id))
     return messages.filter(F.col("topic").isNull())
 

@@ -37,6 +37,17 @@ def read_messages(spark: SparkSession, path: str, streaming: bool = False, max_f
     return reader.parquet(path)
 
 
+def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Topic records landing as Parquet files in ``folder`` (optionally only files matching ``file_glob``)."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
 def read_raw_topics(messages: DataFrame, topics: tuple[str, ...] = RAW_TOPICS) -> DataFrame:
     """Records of the three raw topics, unchanged; other topics are ignored."""
     return messages.filter(F.col("topic").isin(*topics)).select(*MESSAGE_COLUMNS)

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.settings import DEDUP_TTL_MS
+from telemetra.settings import ARRIVAL_CHUNK_MS, DEDUP_TTL_MS
 
 RAW_ARRIVAL = ("timestamp", "topic", "partition", "offset")
 DEDUP_KEY = ("dev_eui", "f_cnt")
@@ -36,6 +36,8 @@ def dedup_ttl(
     order: Sequence[str] = RAW_ARRIVAL,
     ttl_ms: int = DEDUP_TTL_MS,
     eligible: str | None = None,
+    hot_keys: list[tuple] | None = None,
+    chunk_ms: int = ARRIVAL_CHUNK_MS,
 ) -> DataFrame:
     """Every input row with a boolean ``kept`` column added.
 
@@ -44,6 +46,9 @@ def dedup_ttl(
     ``eligible`` names a boolean column, rows where it is not true pass through
     like rows without a key.  (Marking rows instead of filtering them keeps
     the optimizer from copying the parse expressions into a pushed-down filter.)
+
+    ``hot_keys`` lists keys too large for one task (see find_hot_keys); their
+    records are decided by the parallel form in dedup_hot and the rest by the fold.
     """
     order = list(order)
     columns = df.columns
@@ -52,7 +57,45 @@ def dedup_ttl(
     if eligible is not None:
         conditions.append(F.coalesce(F.col(eligible), F.lit(False)))
     d = df.withColumns({"_t": t, "_has_key": reduce(lambda a, b: a & b, conditions)})
+    if hot_keys:
+        return _split_hot(d, list(key), order, ttl_ms, hot_keys, chunk_ms, columns)
+
+    return dedup_ttl_fold(d, list(key), order, ttl_ms, columns)
+
+
+def _split_hot(d: DataFrame, key: list[str], order: list[str], ttl_ms: int, hot_keys: list[tuple],
+               chunk_ms: int, columns: list[str]) -> DataFrame:
+    """Route the listed keys to the parallel form and the rest to the fold."""
+    from telemetra.operators.dedup_hot import dedup_large_keys
+
+    spark = d.sparkSession
+    hot_ddl = ", ".join(f"_h{i} {d.schema[c].dataType.simpleString()}" for i, c in enumerate(key))
+    # The list is bounded by find_hot_keys, so it is broadcast.
+    hot = F.broadcast(spark.createDataFrame(hot_keys, hot_ddl).withColumn("_hot", F.lit(True)))
+    cond = reduce(lambda a, b: a & b, [d[c] == hot[f"_h{i}"] for i, c in enumerate(key)])
+    tagged = d.join(hot, cond, "left").drop(*[f"_h{i}" for i in range(len(key))])
+    # Both routes read the tagged rows; they are checkpointed once instead of recomputed.
+    tagged = tagged.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)) & F.col("_has_key"))
+    tagged = tagged.checkpoint(eager=True)
+    large = dedup_large_keys(tagged.filter("_hot"), key, order, ttl_ms, chunk_ms)
+    rest = dedup_ttl_fold(tagged.filter("NOT _hot").drop("_hot"), key, order, ttl_ms, columns)
+    return rest.unionByName(large.select(*columns, "kept"))
+
 
+def find_hot_keys(sample: DataFrame, fraction: float, key=DEDUP_KEY, threshold: int = 250_000,
+                  max_keys: int = 1000) -> list[tuple]:
+    """Keys whose estimated row count (from a ``fraction`` sample) reaches half of ``threshold``.
+
+    At most ``max_keys`` are returned, the largest first, so the list can be
+    broadcast; keys left out are still handled exactly by the fold.
+    """
+    counts = sample.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])).groupBy(*key).count()
+    big = counts.filter(F.col("count") >= F.lit(threshold * fraction / 2)).orderBy(F.desc("count")).limit(max_keys)
+    return [tuple(r[c] for c in key) for r in big.collect()]
+
+
+def dedup_ttl_fold(d: DataFrame, key: list[str], order: list[str], ttl_ms: int, columns: list[str]) -> DataFrame:
+    """The fold: one shuffle by key, records sorted by arrival and folded in the JVM."""
     # Rows without a full key are kept and touch no state.  They ride in the
     # same shuffle, spread over buckets of a hash of their arrival position, so
     # the input is read once and no union is needed.
@@ -91,3 +134,4 @@ def dedup_ttl(
     )[0]
     exploded = grouped.select(F.explode(paired).alias("_p"))
     return exploded.select(*[F.col(f"_p.r.{c}").alias(c) for c in columns], F.col("_p.kept").alias("kept"))
+

@@ -29,10 +29,11 @@ def edge_parsed(logs: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) ->
 
 
 def edge_processed(logs: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH, ttl_ms: int = DEDUP_TTL_MS,
-                   carry=("topic",)) -> DataFrame:
+                   carry=("topic",), large_key_rows: int = parser_job.LARGE_KEY_ROWS,
+                   sample_fraction: float = parser_job.SAMPLE_FRACTION) -> DataFrame:
     """Edge rows parsed and marked by dedup in receive-time order."""
-    parsed = edge_parsed(logs, value_path)
-    return parser_job.parse_and_dedup(parsed, EDGE_ARRIVAL, carry, ttl_ms)
+    hot = parser_job.large_dedup_keys(logs, lambda df: edge_parsed(df, value_path), large_key_rows, sample_fraction)
+    return parser_job.parse_and_dedup(edge_parsed(logs, value_path), EDGE_ARRIVAL, carry, ttl_ms, hot)
 
 
 def edge_canonical_events(logs: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) -> DataFrame:

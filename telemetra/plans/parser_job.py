@@ -9,12 +9,12 @@ letter, so it still suppresses later copies of its key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.operators.dedup import DEDUP_KEY, RAW_ARRIVAL, dedup_ttl
+from telemetra.operators.dedup import DEDUP_KEY, RAW_ARRIVAL, dedup_ttl, find_hot_keys
 from telemetra.operators.parse import (
     NULL_EVENT,
     PARSE_FAILED,
@@ -35,11 +35,34 @@ PARSED_COLUMNS = (
 RAW_POSITION = ("topic", "partition", "offset")
 
 
+# A dedup key above this many records is decided by the parallel form for large keys.
+LARGE_KEY_ROWS = 250_000
+# Share of input records parsed to look for large keys.
+SAMPLE_FRACTION = 0.001
+# No stored record is smaller than this, so size / this bounds the record count.
+MIN_RECORD_BYTES = 32
+
+
+def large_dedup_keys(source: DataFrame, parse: Callable[[DataFrame], DataFrame],
+                     threshold: int = LARGE_KEY_ROWS, fraction: float = SAMPLE_FRACTION) -> list[tuple] | None:
+    """Dedup keys estimated to hold more than ``threshold`` records, from a parsed sample of the input.
+
+    Skipped (None) when the input is too small to hold such a key.  Only the
+    sample is parsed; a key left out is still decided exactly by the fold.
+    """
+    size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size // MIN_RECORD_BYTES < threshold:
+        return None
+    sample = parse(source.sample(fraction=fraction, seed=17))
+    return find_hot_keys(sample, fraction, DEDUP_KEY, threshold) or None
+
+
 def parse_and_dedup(
     parsed: DataFrame,
     order: Sequence[str] = RAW_ARRIVAL,
     carry: Sequence[str] = ("key", "value"),
     ttl_ms: int = DEDUP_TTL_MS,
+    hot_keys: list[tuple] | None = None,
 ) -> DataFrame:
     """Parsed records with ``kept`` from dedup; records that failed to parse have kept null.
 
@@ -48,15 +71,21 @@ def parse_and_dedup(
     """
     cols = list(dict.fromkeys([*order, *carry, *PARSED_COLUMNS]))
     narrow = parsed.select(*cols).withColumn("_parsed_ok", F.col("parse_error").isNull())
-    deduped = dedup_ttl(narrow, DEDUP_KEY, "edge_ingest_time", order, ttl_ms, eligible="_parsed_ok")
+    deduped = dedup_ttl(narrow, DEDUP_KEY, "edge_ingest_time", order, ttl_ms, eligible="_parsed_ok",
+                        hot_keys=hot_keys)
     return deduped.withColumn("kept", F.when(F.col("_parsed_ok"), F.col("kept"))).drop("_parsed_ok")
 
 
 def parse_raw(raw: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH, ttl_ms: int = DEDUP_TTL_MS,
-              carry: Sequence[str] = ("key", "value")) -> DataFrame:
+              carry: Sequence[str] = ("key", "value"), large_key_rows: int = LARGE_KEY_ROWS,
+              sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Every raw record parsed, classified and marked by dedup."""
-    parsed = classify(parse_records_after_envelope(parse_envelope(raw), value_path))
-    return parse_and_dedup(parsed, RAW_ARRIVAL, carry, ttl_ms)
+
+    def parse(df: DataFrame) -> DataFrame:
+        return classify(parse_records_after_envelope(parse_envelope(df), value_path))
+
+    hot = large_dedup_keys(raw, parse, large_key_rows, sample_fraction)
+    return parse_and_dedup(parse(raw), RAW_ARRIVAL, carry, ttl_ms, hot)
 
 
 def outcome_of(df: DataFrame) -> DataFrame:

@@ -66,3 +66,39 @@ row = st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None])
 @given(st.lists(row, min_size=1, max_size=40))
 def test_matches_sequential_model(spark, rows):
     assert run(spark, rows) == model(rows)
+
+
+def run_split(spark, rows, hot):
+    """The same decisions with the given keys routed through the parallel form for large keys."""
+    data = [(T0 + dt.timedelta(seconds=i), "t", 0, i, k, c,
+             None if ms is None else T0 + dt.timedelta(milliseconds=ms))
+            for i, (k, c, ms) in enumerate(rows)]
+    out = dedup_ttl(spark.createDataFrame(data, DDL), hot_keys=hot, chunk_ms=4_000).orderBy("offset").collect()
+    return [r["kept"] for r in out]
+
+
+def test_large_key_form_hand_worked(spark):
+    hot = [("d", 1)]
+    assert run_split(spark, minutes(0, 10, 30, 40, 65, 75), hot) == [True, False, False, True, False, True]
+    assert run_split(spark, minutes(100, 0, 131, 131, 20, 162), hot) == [True, False, True, False, False, True]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(row, min_size=1, max_size=60))
+def test_large_key_form_matches_model(spark, rows):
+    assert run_split(spark, rows, [("a", 1), ("b", 2), ("a", 2)]) == model(rows)
+
+
+def test_parser_large_key_route_matches_fold(spark):
+    """The stuck frame counter of the busiest pack scale, forced through the parallel form."""
+    import os
+
+    from telemetra.plans import parser_job
+    from telemetra.sources.topics import read_messages, read_raw_topics
+    from tests.conftest import data_root
+
+    raw = read_raw_topics(read_messages(spark, os.path.join(data_root(), "sf0.01", "raw_messages.parquet")))
+    cols = ["topic", "partition", "offset", "kept"]
+    fold = parser_job.parse_raw(raw, carry=()).select(*cols)
+    split = parser_job.parse_raw(raw, carry=(), large_key_rows=40, sample_fraction=1.0).select(*cols)
+    assert sorted(map(tuple, fold.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)

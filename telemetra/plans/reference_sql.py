@@ -363,3 +363,126 @@ UNION ALL
 SELECT topic, "partition", "offset", 'NULL_EVENT', NULL, value, detail FROM decided
 WHERE kept AND outcome = 'NULL_EVENT'
 """
+
+# Envelope fields of every raw record.
+RAW_ENVELOPES = "WITH RECURSIVE " + _RAW_PARSED + r"""
+SELECT topic, "partition", "offset", edge_ingest_time, tenant_id, line_id, process, device_type, metric, payload,
+  CASE WHEN env_failed THEN 'PARSE_FAILED' END AS parse_error
+FROM env5
+"""
+
+# Uplink fields of every raw record.
+RAW_UPLINKS = "WITH RECURSIVE " + _RAW_PARSED + r"""
+SELECT topic, "partition", "offset", event_time, dev_eui, device_name, f_cnt, data, seeded AS value_num,
+  CASE WHEN failed THEN 'PARSE_FAILED' END AS parse_error
+FROM up5
+"""
+
+# Reading of every record that parsed.
+METRIC_VALUES = "WITH RECURSIVE " + _RAW_PARSED + r"""
+SELECT topic, "partition", "offset", metric, value_num FROM parsed WHERE NOT failed
+"""
+
+# Stream time of every raw record and every sensor.parsed record.
+EVENT_TIMES = "WITH RECURSIVE " + _RAW_PARSED + r""",
+bus AS (
+  SELECT topic, "partition", "offset", "timestamp",
+    CASE WHEN coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false)
+      THEN try_cast(json_extract_string(CASE WHEN json_valid(value) THEN value END, '$.edgeIngestTime') AS TIMESTAMPTZ)
+      END AS edge_ingest_time
+  FROM bus_messages WHERE topic = 'sensor.parsed'
+),
+both_kinds AS (
+  SELECT topic, "partition", "offset", "timestamp", edge_ingest_time FROM env5
+  UNION ALL SELECT topic, "partition", "offset", "timestamp", edge_ingest_time FROM bus
+)
+SELECT topic, "partition", "offset", date_trunc('millisecond', coalesce(edge_ingest_time, "timestamp")) AS record_time,
+  edge_ingest_time IS NULL AS from_broker
+FROM both_kinds
+"""
+
+# Records per topic and UTC day by final outcome of the parser job.
+OUTCOME_SUMMARY = "WITH RECURSIVE " + _RAW_PARSED + r""",
+final AS (
+  SELECT p.topic, p."timestamp", p.edge_ingest_time,
+    CASE WHEN p.failed THEN 'parse_failed' WHEN NOT d.kept THEN 'duplicate'
+         WHEN p.outcome = 'NULL_EVENT' THEN 'null_event' ELSE 'valid' END AS o
+  FROM parsed p LEFT JOIN decided d ON p.topic = d.topic AND p."partition" = d."partition" AND p."offset" = d."offset"
+)
+SELECT topic, CAST(date_trunc('millisecond', coalesce(edge_ingest_time, "timestamp")) AS DATE) AS day,
+  count(*) AS records, count(*) FILTER (WHERE o = 'parse_failed') AS parse_failed,
+  count(*) FILTER (WHERE o = 'duplicate') AS duplicate, count(*) FILTER (WHERE o = 'null_event') AS null_event,
+  count(*) FILTER (WHERE o = 'valid') AS valid
+FROM final GROUP BY 1, 2
+"""
+
+# Per device: keyed records, kept, dropped, most copies of one counter, distinct counters.
+DEDUP_AUDIT = "WITH RECURSIVE " + _RAW_PARSED + r""",
+per_counter AS (
+  SELECT dev_eui, f_cnt, count(*) AS copies, count(*) FILTER (WHERE kept) AS kept FROM decided
+  WHERE dev_eui IS NOT NULL AND f_cnt IS NOT NULL AND edge_ingest_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT dev_eui, sum(copies)::BIGINT AS keyed, sum(kept)::BIGINT AS kept, (sum(copies) - sum(kept))::BIGINT AS dropped,
+  max(copies) AS max_copies, count(*) AS counters
+FROM per_counter GROUP BY dev_eui
+"""
+
+# Daily KPIs from the raw topics: canonical events, weighings, late dropping by raw arrival.
+RAW_DAILY_KPIS = "WITH RECURSIVE " + _RAW_PARSED + r""",
+w AS (
+  SELECT topic, "partition", "offset", "timestamp",
+    CASE device_type WHEN 'PACK_SCALE' THEN 'production' ELSE 'yield' END AS kpi_type,
+    tenant_id, line_id, value_num, date_trunc('millisecond', edge_ingest_time) AS record_time
+  FROM decided WHERE kept AND outcome = 'VALID' AND metric = 'WEIGHT' AND device_type IN ('PACK_SCALE', 'UNIT_SCALE')
+),
+win AS (
+  SELECT *, make_timestamp((epoch_us(record_time) // 86400000000) * 86400000000) AS window_start,
+    make_timestamp((epoch_us(record_time) // 86400000000 + 1) * 86400000000) AS window_end,
+    max(record_time) OVER (PARTITION BY kpi_type, tenant_id, line_id ORDER BY "timestamp", topic, "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time
+  FROM w
+)
+SELECT tenant_id, line_id, kpi_type,
+  CASE kpi_type WHEN 'production' THEN 'total_weight' ELSE 'yield_ratio' END AS kpi_key, window_start, window_end,
+  CASE kpi_type WHEN 'production' THEN coalesce(sum(value_num), 0.0)
+    ELSE CASE WHEN count(value_num) = 0 THEN 0.0 ELSE
+      (count(*) FILTER (WHERE value_num >= 13.0 AND value_num <= 15.0 AND NOT isnan(value_num)))::DOUBLE
+        / count(value_num) END END AS value_num
+FROM win WHERE NOT (window_end + INTERVAL 2 MINUTE <= stream_time)
+GROUP BY tenant_id, line_id, kpi_type, window_start, window_end
+"""
+
+# Edge log rows with their receive time as an instant.
+_EDGE_ROWS = r"""
+edge AS (
+  SELECT source_file, id,
+    CASE WHEN regexp_full_match(received_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})')
+         THEN try_cast(received_at AS TIMESTAMPTZ) END AS received_at,
+    topic, tenant_id, line_id, process, device_type, metric, payload
+  FROM edge_logs
+)
+"""
+
+EDGE_ROWS = "WITH " + _EDGE_ROWS + "SELECT * FROM edge"
+
+# The first 1000 rows of each file, oldest first, ties by id.
+EARLIEST_ROWS = "WITH " + _EDGE_ROWS + r""",
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY received_at, id) AS rn FROM edge
+  WHERE received_at > TIMESTAMPTZ '1970-01-01 00:00:00+00'
+)
+SELECT source_file, rn::INTEGER AS rn, id, received_at, topic, payload FROM numbered WHERE rn <= 1000
+"""
+
+# Pages of at most 1000 rows per file in receive order.
+PAGE_PLAN = "WITH " + _EDGE_ROWS + r""",
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY received_at, id) AS rn FROM edge
+  WHERE received_at > TIMESTAMPTZ '1970-01-01 00:00:00+00'
+),
+paged AS (SELECT *, ((rn - 1) // 1000 + 1)::INTEGER AS page FROM numbered)
+SELECT source_file, page, count(*)::INTEGER AS rows,
+  arg_min(received_at, rn) AS first_received_at, arg_min(id, rn) AS first_id,
+  arg_max(received_at, rn) AS last_received_at, arg_max(id, rn) AS last_id
+FROM paged GROUP BY source_file, page
+"""

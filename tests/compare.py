@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -38,6 +39,10 @@ def _cell_key(v) -> str:
         pass
     if isinstance(v, float):
         return f"{v:.6g}"
+    if isinstance(v, (pd.Timestamp, dt.datetime)) and (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0):
+        return v.strftime("%Y-%m-%d")
+    if isinstance(v, dt.date):
+        return v.isoformat()
     return str(v)
 
 

@@ -45,3 +45,24 @@ def test_parser_matches_reference(spark, folder, job, sql):
     actual = job(spark, folder).toPandas()
     expected = duckdb_result(folder, sql)
     assert_same_rows(actual, expected, rel=1e-12, abs_=1e-12)
+
+
+MORE_CASES = [
+    (on_tables.parse_envelope_table, ref.RAW_ENVELOPES),
+    (on_tables.parse_uplink_table, ref.RAW_UPLINKS),
+    (on_tables.select_metric_value_table, ref.METRIC_VALUES),
+    (on_tables.assign_event_time_table, ref.EVENT_TIMES),
+    (on_tables.parse_outcome_summary, ref.OUTCOME_SUMMARY),
+    (on_tables.dedup_audit_by_device, ref.DEDUP_AUDIT),
+    (on_tables.raw_daily_kpis, ref.RAW_DAILY_KPIS),
+    (on_tables.scan_edge_logs, ref.EDGE_ROWS),
+    (on_tables.earliest_between, ref.EARLIEST_ROWS),
+    (on_tables.backfill_page_plan, ref.PAGE_PLAN),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[str(i) for i in range(len(MORE_CASES))])
+def test_more_match_reference(spark, folder, job, sql):
+    actual = job(spark, folder).toPandas()
+    expected = duckdb_result(folder, sql)
+    assert_same_rows(actual, expected, rel=1e-9, abs_=1e-9)

@@ -130,15 +130,24 @@ def number_rows(logs: DataFrame, chunk_ms: int = ARRIVAL_CHUNK_MS) -> DataFrame:
     return d.withColumn("rn", F.col("_rn").cast("int")).drop("_rn")
 
 
-def earliest_between(logs: DataFrame, after=None, until=None, limit: int | None = 1000) -> DataFrame:
+def earliest_between(logs: DataFrame, after=None, until=None, limit: int | None = 1000,
+                     after_id: int | None = None) -> DataFrame:
     """The first ``limit`` rows of each file with after < received_at <= until, oldest first.
 
-    Ties are broken by id.  Paging with after set to the last returned
-    (received_at, id) neither loses nor repeats rows, whatever the ties.
+    Ties are broken by id.  With ``after_id``, the cursor is the pair
+    (after, after_id): rows at exactly ``after`` with a larger id are included,
+    so paging from the last returned (received_at, id) neither loses nor
+    repeats rows, however many share one timestamp.
     """
     from pyspark.sql import Window
 
-    rows = restrict_range(logs, after, until)
+    if after_id is None:
+        rows = restrict_range(logs, after, until)
+    else:
+        t = F.col("received_at")
+        rows = restrict_range(logs, None, until).filter(
+            (t > _ts(after)) | ((t == _ts(after)) & (F.col("id") > F.lit(after_id)))
+        )
     w = Window.partitionBy("source_file").orderBy("received_at", "id")
     numbered = rows.withColumn("rn", F.row_number().over(w))
     if limit is not None:

@@ -76,7 +76,7 @@ def drop_late(
     """
     d = running_in_arrival_order(
         windowed, KPI_GROUP, order, arrival_chunk(order[0], chunk_ms),
-        {"stream_time": ("max", F.col("record_time"))},
+        {"stream_time": ("max", F.col("record_time"))}, materialize=True,
     )
     late = F.unix_micros("window_end") + F.lit(grace_ms * 1000) <= F.unix_micros("stream_time")
     return d.withColumn("kept", ~late)
@@ -169,6 +169,7 @@ def running_kpis(
             "_run_ok": ("sum", F.when(_in_range(v, lo, hi), 1).otherwise(0)),
             "_run_n": ("sum", F.when(v.isNotNull(), 1).otherwise(0)),
         },
+        materialize=True,
     )
     value = _kpi_value(F.col("kpi_type"), F.col("_run_total"), F.col("_run_ok"), F.col("_run_n"))
     return d.withColumn("value_num_running", value).drop("_run_total", "_run_ok", "_run_n", "_weight")

@@ -11,8 +11,6 @@ associative.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,38 +35,51 @@ def running_in_arrival_order(
     chunk: Column,
     specs: dict[str, tuple[str, Column]],
     inclusive: bool = True,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add one running aggregate column per spec ``name -> (kind, value)``.
 
     ``kind`` is ``max`` or ``sum`` (nulls ignored; null when nothing to
     aggregate).  With ``inclusive`` the current row counts, else only rows
     before it.  ``chunk`` must not decrease along ``order``.  Null group values
-    form their own group.
+    form their own group.  The rows feed both the chunk windows and the chunk
+    totals; with ``materialize`` they are checkpointed first so that an
+    expensive input (parsed messages) is computed once, not once per branch.
     """
     group = list(group)
-    d = df.withColumn("_chunk", chunk)
+    if materialize:
+        from telemetra.settings import state_root
+
+        state_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    # One non-null text names the group (nulls included, unambiguously), so the
+    # window, the chunk totals and the join back all key on (_g, _chunk): the rows
+    # are shuffled once and only the small carry table moves again.
+    d = df.withColumns({"_chunk": chunk, "_g": F.to_json(F.struct(*[F.col(c) for c in group]))})
     for name, (_, value) in specs.items():
         d = d.withColumn(f"_v_{name}", value)
     upto = 0 if inclusive else -1
-    w = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    w = Window.partitionBy("_g", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    whole = Window.partitionBy("_g", "_chunk")
+    cols = {}
     for name, (kind, _) in specs.items():
-        d = d.withColumn(f"_in_{name}", _AGG[kind](F.col(f"_v_{name}")).over(w))
+        cols[f"_in_{name}"] = _AGG[kind](F.col(f"_v_{name}")).over(w)
+        cols[f"_tot_{name}"] = _AGG[kind](F.col(f"_v_{name}")).over(whole)
+    d = d.withColumns(cols)
 
-    totals = d.groupBy(*group, "_chunk").agg(
-        *[_AGG[kind](F.col(f"_v_{name}")).alias(f"_tot_{name}") for name, (kind, _) in specs.items()]
-    )
-    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # Chunk totals come from the same partitioning as the rows, so the input is
+    # shuffled (and computed) once for both.
+    totals = d.select("_g", "_chunk", *[f"_tot_{name}" for name in specs]).dropDuplicates(["_g", "_chunk"])
+    before = Window.partitionBy("_g").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
-        *[F.col(c).alias(f"_g_{i}") for i, c in enumerate(group)],
-        F.col("_chunk").alias("_g_chunk"),
+        "_g", "_chunk",
         *[_AGG[kind](F.col(f"_tot_{name}")).over(before).alias(f"_carry_{name}") for name, (kind, _) in specs.items()],
     )
-    cond = [d[c].eqNullSafe(carry[f"_g_{i}"]) for i, c in enumerate(group)] + [d["_chunk"] == carry["_g_chunk"]]
-    joined = d.join(carry, reduce(lambda a, b: a & b, cond), "inner")
+    joined = d.join(carry, ["_g", "_chunk"], "inner")
     out = joined.withColumns(
         {name: _combine(kind, F.col(f"_carry_{name}"), F.col(f"_in_{name}")) for name, (kind, _) in specs.items()}
     )
-    drop = ["_chunk", "_g_chunk"] + [f"_g_{i}" for i in range(len(group))]
+    drop = ["_chunk", "_g"]
     for name in specs:
-        drop += [f"_v_{name}", f"_in_{name}", f"_carry_{name}"]
+        drop += [f"_v_{name}", f"_in_{name}", f"_tot_{name}", f"_carry_{name}"]
     return out.drop(*drop)

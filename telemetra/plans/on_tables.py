@@ -15,7 +15,6 @@ from telemetra.functions.identity import kpi_message_key
 from telemetra.operators import reports
 from telemetra.operators.dedup import RAW_ARRIVAL, dedup_ttl
 from telemetra.operators.kpi import (
-    BUS_ARRIVAL,
     assign_event_time,
     daily_kpis,
     drop_late,
@@ -27,9 +26,6 @@ from telemetra.operators.kpi import (
     yield_kpi,
 )
 from telemetra.operators.parse import (
-    PARSE_FAILED,
-    canonical_columns,
-    classify,
     decode_sensor_frames,
     parse_envelope,
     parse_raw_records,
@@ -39,7 +35,6 @@ from telemetra.operators.parse import (
 )
 from telemetra.operators.route import env_rows, kpi_rows, machine_rows, route_events, scale_rows
 from telemetra.plans import edge_jobs, kpi_job, parser_job
-from telemetra.schemas import EDGE_LOG_COLUMNS
 from telemetra.settings import PARSED_TOPIC, RAW_TOPICS
 from telemetra.sources import edge_logs as edge
 from telemetra.sources.topics import read_kpi_events, read_messages, read_parsed_events, read_raw_topics

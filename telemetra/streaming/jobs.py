@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from telemetra.functions.encode import canonical_json, dead_letter_json, kpi_json
 from telemetra.functions.identity import kpi_message_key
 from telemetra.functions.times import parse_instant
-from telemetra.operators.kpi import daily_kpis, select_weighings, tumbling_window, window_aggregates, _kpi_value
+from telemetra.operators.kpi import (
+    _kpi_value,
+    daily_kpis,
+    select_weighings,
+    to_kpi_events,
+    tumbling_window,
+    window_aggregates,
+)
 from telemetra.operators.parse import classify, parse_envelope, parse_records_after_envelope
 from telemetra.plans import parser_job
 from telemetra.schemas import EDGE_LOG_COLUMNS
@@ -94,9 +101,9 @@ def run_kpi_stream(bus_messages: DataFrame, out: str, run_dir: str, grace: str =
     kpis = daily_kpis(weighings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        msgs = batch.select(
+        msgs = to_kpi_events(batch).select(
             F.lit(KPI_TOPIC).alias("topic"), kpi_message_key(F.col("tenant_id"), F.col("line_id")).alias("key"),
-            F.to_json(F.struct(F.current_timestamp().alias("snapshot_time"), *batch.columns)).alias("value"),
+            kpi_json().alias("value"),
         )
         write_messages(msgs, os.path.join(out, "topics", KPI_TOPIC), batch_id)
 

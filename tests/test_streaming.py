@@ -82,3 +82,53 @@ def test_tail_restart_no_loss_no_repeat(spark, small, tmp_path):
     out = run_to_parquet(edge_log_stream(spark, land, "*.parquet", max_files=1), run)
     cols = ["source_file", "id", "received_at", "payload"]
     assert rows(spark.read.parquet(out), cols) == rows(on_tables.scan_edge_logs(spark, small), cols)
+
+
+def test_parser_stream_publishes_like_batch(spark, small, tmp_path):
+    from telemetra.streaming.jobs import run_parser_stream
+
+    land = str(tmp_path / "raw")
+    for f in land_in_parts(os.path.join(small, "raw_messages.parquet"), land, 2,
+                           ["timestamp", "topic", "partition", "offset"]):
+        publish(f)
+    out = str(tmp_path / "out")
+    run_parser_stream(read_message_stream(spark, land, "*.parquet", max_files=1), out, str(tmp_path / "run"))
+    parsed = spark.read.parquet(os.path.join(out, "topics", "sensor.parsed"))
+    letters = spark.read.parquet(os.path.join(out, "topics", "sensor.parse.dlq"))
+    assert parsed.count() == on_tables.parse_raw_topics(spark, small).count()
+    assert letters.count() == on_tables.parser_dead_letters(spark, small).count()
+
+
+def test_kpi_stream_publishes_events(spark, small, tmp_path):
+    import json
+
+    from telemetra.streaming.jobs import run_kpi_stream
+
+    land = str(tmp_path / "bus")
+    for f in land_in_parts(os.path.join(small, "bus_messages.parquet"), land, 1, ["timestamp"]):
+        publish(f)
+    out = str(tmp_path / "out")
+    run_kpi_stream(read_message_stream(spark, land, "*.parquet"), out, str(tmp_path / "run"))
+    msgs = spark.read.parquet(os.path.join(out, "topics", "kpi.event")).collect()
+    assert msgs
+    value = json.loads(msgs[0]["value"])
+    assert list(value) == ["snapshotTime", "tenantId", "lineId", "kpiType", "kpiKey", "valueNum", "valueText",
+                           "valueBool", "windowStart", "windowEnd"]
+
+
+def test_realtime_publish_replays_nothing_twice(spark, small, tmp_path):
+    from telemetra.sinks.messages import read_written
+    from telemetra.streaming.jobs import run_realtime_publish
+
+    land = str(tmp_path / "edge")
+    files = land_in_parts(os.path.join(small, "edge_logs.parquet"), land, 2, ["source_file", "id"])
+    target, run = str(tmp_path / "topics"), str(tmp_path / "run")
+    publish(files[0])
+    run_realtime_publish(spark, land, target, run, file_glob="*.parquet")
+    publish(files[1])
+    run_realtime_publish(spark, land, target, run, file_glob="*.parquet")
+    written = read_written(spark, target)
+    assert written.count() == on_tables.scan_edge_logs(spark, small).count()
+    assert written.groupBy("source_file", "id", "value").count().filter("count > 1").count() == \
+        on_tables.scan_edge_logs(spark, small).groupBy("source_file", "id", "payload").count() \
+        .filter("count > 1").count()

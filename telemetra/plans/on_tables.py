@@ -85,6 +85,10 @@ def earliest_between(spark: SparkSession, folder: str, after=None, until=None, l
     return edge.earliest_between(_edge(spark, folder), after, until, limit)
 
 
+def edge_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return edge.late_written_rows(_edge(spark, folder))
+
+
 def extract_device_key(spark: SparkSession, folder: str) -> DataFrame:
     return edge.extract_device_key(_edge(spark, folder)).select("source_file", "id", "device_key")
 

@@ -486,3 +486,16 @@ SELECT source_file, page, count(*)::INTEGER AS rows,
   arg_max(received_at, rn) AS last_received_at, arg_max(id, rn) AS last_id
 FROM paged GROUP BY source_file, page
 """
+
+# Per edge log file: rows, rows received earlier than a row written before them, and the largest lag.
+LATE_WRITTEN_ROWS = "WITH " + _EDGE_ROWS + r""",
+scanned AS (
+  SELECT source_file, received_at,
+    max(received_at) OVER (PARTITION BY source_file ORDER BY id, received_at
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM edge WHERE received_at IS NOT NULL
+)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE received_at < latest) AS late_rows,
+  max(CASE WHEN received_at < latest THEN (epoch_us(latest) - epoch_us(received_at)) // 1000 END) AS max_lag_ms
+FROM scanned GROUP BY source_file
+"""

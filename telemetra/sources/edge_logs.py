@@ -168,3 +168,25 @@ def page_plan(rows: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         F.col("_first.received_at").alias("first_received_at"), F.col("_first.id").alias("first_id"),
         F.col("_last.received_at").alias("last_received_at"), F.col("_last.id").alias("last_id"),
     )
+
+
+def late_written_rows(logs: DataFrame, id_chunk: int = 100_000) -> DataFrame:
+    """Per file: rows, rows written after a row with a later receive time, and the largest such lag.
+
+    A row is late when its received_at is earlier than the latest received_at
+    of the rows written before it (smaller id).  A cursor on receive time alone
+    skips such rows; their count and lag size the risk.  The running latest
+    time is a chunked scan in id order, so one very large file still spreads
+    over many tasks.
+    """
+    d = running_in_arrival_order(
+        logs.filter(F.col("received_at").isNotNull()), ["source_file"], ["id", "received_at"],
+        F.floor(F.col("id") / F.lit(id_chunk)), {"_latest": ("max", F.col("received_at"))}, inclusive=False,
+    )
+    late = F.col("_latest").isNotNull() & (F.col("received_at") < F.col("_latest"))
+    lag_ms = F.when(late, F.floor((F.unix_micros("_latest") - F.unix_micros("received_at")) / F.lit(1000)))
+    return d.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(lag_ms).cast("long").alias("max_lag_ms"),
+    )

@@ -58,6 +58,7 @@ MORE_CASES = [
     (on_tables.scan_edge_logs, ref.EDGE_ROWS),
     (on_tables.earliest_between, ref.EARLIEST_ROWS),
     (on_tables.backfill_page_plan, ref.PAGE_PLAN),
+    (on_tables.edge_late_rows, ref.LATE_WRITTEN_ROWS),
 ]
 
 

@@ -130,10 +130,14 @@ def read_raw_topics_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_raw_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """The three raw topics each read as its own stream, united, run over everything landed."""
+    from telemetra.settings import new_run_dir
     from telemetra.sources.topics import merge_raw_streams as merge
+    from telemetra.sources.topics import read_message_stream
+    from telemetra.streaming.runner import run_to_parquet
 
-    messages = read_messages(spark, table_path(folder, "raw_messages"))
-    return merge(*[read_raw_topics(messages, (t,)) for t in RAW_TOPICS])
+    streams = [read_raw_topics(read_message_stream(spark, folder, "raw_messages.parquet"), (t,)) for t in RAW_TOPICS]
+    return spark.read.parquet(run_to_parquet(merge(*streams), new_run_dir(spark, "merge_raw_streams")))
 
 
 def parse_envelope_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,17 @@ def merge_latest(updates: DataFrame, path: str, key: Sequence[str], order: Seque
     latest.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         DAY
     ).parquet(path)
+
+
+def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None,
+                batch_size: int = 10_000, partitions: int | None = None) -> None:
+    """Append rows to a database table over JDBC in batches, from at most ``partitions`` connections.
+
+    Idempotence comes from the position columns: give the table a unique key
+    on them, or load through ``append_new`` first and copy new days.
+    """
+    if partitions:
+        rows = rows.coalesce(partitions)
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    rows.write.mode("append").jdbc(url, table, properties=props)

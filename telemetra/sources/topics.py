@@ -48,6 +48,20 @@ def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None
     return reader.parquet(folder)
 
 
+def read_kafka(spark: SparkSession, servers: str, topics: tuple[str, ...], streaming: bool = True) -> DataFrame:
+    """Topic records from Kafka, from the earliest offset, with key and value as text.
+
+    Needs the spark-sql-kafka connector on the classpath (not part of this package).
+    """
+    reader = spark.readStream if streaming else spark.read
+    df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+          .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest").load())
+    return df.select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        "topic", "partition", "offset", "timestamp",
+    )
+
+
 def read_raw_topics(messages: DataFrame, topics: tuple[str, ...] = RAW_TOPICS) -> DataFrame:
     """Records of the three raw topics, unchanged; other topics are ignored."""
     return messages.filter(F.col("topic").isin(*topics)).select(*MESSAGE_COLUMNS)

@@ -61,27 +61,6 @@ def replace_days(rows: DataFrame, path: str, time_col: str) -> None:
     ).parquet(path)
 
 
-def merge_latest(updates: DataFrame, path: str, key: Sequence[str], order: Sequence[str], time_col: str) -> None:
-    """Keep one row per key: the one greatest by ``order`` among the table and the updates.
-
-    Only the days touched by the updates are rewritten.  The merged rows are
-    checkpointed before the overwrite, because they are computed from the files
-    being replaced.
-    """
-    spark = updates.sparkSession
-    updates = with_day(updates, time_col)
-    merged = updates
-    if table_exists(spark, path):
-        days = updates.select(DAY).distinct()
-        current = spark.read.parquet(path).join(days, DAY, "left_semi").select(*updates.columns)
-        merged = updates.unionByName(current)
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in merged.columns if c not in key and c not in order]))
-    latest = merged.groupBy(*key).agg(best.alias("_b")).select(*key, "_b.*")
-    latest.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        DAY
-    ).parquet(path)
-
-
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None,
                 batch_size: int = 10_000, partitions: int | None = None) -> None:
     """Append rows to a database table over JDBC in batches, from at most ``partitions`` connections.

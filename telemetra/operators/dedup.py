@@ -10,7 +10,9 @@ The decision for a record depends on the last kept record of its key, so each
 key is folded in arrival order: the key's records are gathered by one shuffle,
 sorted by arrival and folded by a higher-order function inside the JVM.  Only
 the kept positions are accumulated, and there are at most span / TTL + 1 of
-them per key, since kept times increase by more than the TTL.
+them per key, since kept times increase by more than the TTL.  Keys too large
+for one task (a frame counter stuck for days) are listed by find_hot_keys and
+decided by the parallel form in dedup_hot; the two routes give the same result.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.settings import ARRIVAL_CHUNK_MS, DEDUP_TTL_MS
+from telemetra.settings import ARRIVAL_CHUNK_MS, DEDUP_TTL_MS, state_root
 
 RAW_ARRIVAL = ("timestamp", "topic", "partition", "offset")
 DEDUP_KEY = ("dev_eui", "f_cnt")
@@ -69,6 +71,7 @@ def _split_hot(d: DataFrame, key: list[str], order: list[str], ttl_ms: int, hot_
     from telemetra.operators.dedup_hot import dedup_large_keys
 
     spark = d.sparkSession
+    state_root(spark)
     hot_ddl = ", ".join(f"_h{i} {d.schema[c].dataType.simpleString()}" for i, c in enumerate(key))
     # The list is bounded by find_hot_keys, so it is broadcast.
     hot = F.broadcast(spark.createDataFrame(hot_keys, hot_ddl).withColumn("_hot", F.lit(True)))

@@ -1,4 +1,7 @@
-"""Parse outcomes of raw records: envelope, uplink, counter, reading and validation."""
+"""Parse outcomes of raw records: envelope, uplink, counter, reading and validation.
+
+Every message here, including the truncated and malformed ones, is made up for the test.
+"""
 
 import datetime as dt
 import json

@@ -103,13 +103,16 @@ def dedup_ttl_fold(d: DataFrame, key: list[str], order: list[str], ttl_ms: int,
     # same shuffle, spread over buckets of a hash of their arrival position, so
     # the input is read once and no union is needed.
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(FREE_BUCKETS))
-    group_cols = [F.when(F.col("_has_key"), F.col(c)).alias(f"_k{i}") for i, c in enumerate(key)]
-    group_cols.append(F.when(~F.col("_has_key"), bucket).alias("_free_bucket"))
+    group = {f"_k{i}": F.when(F.col("_has_key"), F.col(c)) for i, c in enumerate(key)}
+    group["_free_bucket"] = F.when(~F.col("_has_key"), bucket)
+    # Rows are hash-partitioned on the group first, so the whole collect happens
+    # after the shuffle; a map-side partial collect would only copy the rows.
+    d = d.withColumns(group).repartition(*group)
 
     # Arrival columns lead the struct so that sorting the array sorts by arrival.
     rest = [c for c in columns if c not in order]
     row = F.struct(*[F.col(c) for c in order], F.col("_t"), F.col("_has_key"), *[F.col(c) for c in rest])
-    grouped = d.groupBy(*group_cols).agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    grouped = d.groupBy(*group).agg(F.array_sort(F.collect_list(row)).alias("_rows"))
 
     init = F.struct(
         F.lit(None).cast("long").alias("anchor"),

@@ -31,3 +31,14 @@ def test_edge_serving_rows_are_valid_events(spark, folder):
     assert rows.filter(F.col("edge_ingest_time").isNull() | F.col("dev_eui").isNull()
                        | F.col("metric").isNull()).count() == 0
     assert set(r["target"] for r in rows.select("target").distinct().collect()) <= {"env", "scale", "machine"}
+
+
+def test_every_raw_record_ends_once(spark, folder):
+    """Serving rows, dead letters and dropped duplicates partition the raw records."""
+    served = on_tables.raw_topics_to_serving(spark, folder).select("topic", "partition", "offset")
+    letters = on_tables.parser_dead_letters(spark, folder).select("topic", "partition", "offset")
+    dropped = on_tables.dedup_ttl_table(spark, folder).filter("NOT kept").select("topic", "partition", "offset")
+    everything = served.unionByName(letters).unionByName(dropped)
+    raw = on_tables.read_raw_topics_table(spark, folder).select("topic", "partition", "offset")
+    assert everything.count() == raw.count()
+    assert everything.exceptAll(raw).count() == 0 and raw.exceptAll(everything).count() == 0

@@ -82,6 +82,13 @@ def _edge_sqlite_source():
     return EdgeSqlite
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path, which sqlite3 and glob need; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    return path.removeprefix("file:")
+
+
 def _bound(value, shift: dt.timedelta) -> str:
     inst = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
     if inst.tzinfo is None:
@@ -94,7 +101,7 @@ def scan_sqlite_logs(spark: SparkSession, folder: str, start=None, cutoff=None)
     from telemetra.sources.edge_logs import restrict_range
 
     spark.dataSource.register(_edge_sqlite_source())
-    reader = spark.read.format(FORMAT).option("path", folder)
+    reader = spark.read.format(FORMAT).option("path", local_path(folder))
     if start is not None:
         reader = reader.option("received_from", _bound(start, -_SLACK))
     if cutoff is not None:

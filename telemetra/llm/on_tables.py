@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import mixing, packing, pii, quality_rules, vector_search
+from telemetra.llm import class_model, mixing, packing, pii, quality_rules, vector_search
 from telemetra.llm import text_columns as t
 from telemetra.llm.work_tables import shard_count, written
 from telemetra.tables import read_table
@@ -58,7 +58,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mix = mixing.mixed(sizes, F.col("size"), F.col("source"), [F.col("doc_id")], 4 * shard_count(docs))
     first = F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0))
     columns = ["doc_id", "size", "source_size", "target", "taken", "positions"]
-    return mix.select(columns).repartitionByRange(first).sortWithinPartitions(first)
+    return mix.select(columns).repartitionByRange(first, "doc_id").sortWithinPartitions(first, "doc_id")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +72,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("vec_id").alias("id"), vector_search.whole_components(F.col("embedding")).alias("v")
     )
     return vector_search.top_k(rows.where(F.col("id") % 50 == 0), rows)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its probability under a class bigram model of nine tenths of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return class_model.scored(docs, F.crc32(F.col("doc_id").cast("string")) % 10 != 0)

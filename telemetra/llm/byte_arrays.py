@@ -42,18 +42,30 @@ class Words(NamedTuple):
     text: np.ndarray
 
 
-def chunks(column: pa.Array) -> Iterator[Texts]:
-    """The texts of a column in pieces of bounded size; null texts count as empty."""
+def _whole(column: pa.Array) -> Texts:
     column = column.fill_null("").cast(pa.large_string())
     _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, int)
-    data, at = np.frombuffer(data or b"", np.uint8), 0
-    while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, side="right")) - 1)
-        yield Texts(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], at)
+    if not len(column):
+        return Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64), 0)
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    return Texts(data[offsets[0] : offsets[-1]], offsets - offsets[0], 0)
+
+
+def chunks_together(*columns: pa.Array) -> Iterator[tuple[Texts, ...]]:
+    """The same rows of several text columns, in pieces of bounded size; null texts count as empty."""
+    whole = [_whole(c) for c in columns]
+    total, at = sum(t.offsets for t in whole), 0
+    while at < len(columns[0]):
+        end = max(at + 1, int(np.searchsorted(total, total[at] + CHUNK_BYTES, side="right")) - 1)
+        yield tuple(Texts(t.data[t.offsets[at] : t.offsets[end]], t.offsets[at : end + 1] - t.offsets[at], at) for t in whole)
         at = end
 
 
+def chunks(column: pa.Array) -> Iterator[Texts]:
+    return (texts for (texts,) in chunks_together(column))
+
+
 def lower(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 

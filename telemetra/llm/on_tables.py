@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import class_model, mixing, packing, pii, quality_rules, vector_search
+from telemetra.llm import class_model, mixing, packing, pii, quality_rules, similar_texts, vector_search
 from telemetra.llm import text_columns as t
 from telemetra.llm.work_tables import shard_count, written
 from telemetra.tables import read_table
@@ -78,3 +78,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its probability under a class bigram model of nine tenths of the documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return class_model.scored(docs, F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of word shingles and the group of near duplicates it belongs to."""
+    return similar_texts.similar_groups(read_table(spark, folder, "documents"))

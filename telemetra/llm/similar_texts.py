@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from telemetra.llm import byte_arrays as b
 from telemetra.llm.components import components
-from telemetra.llm.work_tables import shard_count, written
+from telemetra.llm.work_tables import rows_of, shard_count, written
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
@@ -108,8 +108,8 @@ def shared_shingles(rows: DataFrame, widespread: np.ndarray, shards: int) -> Dat
     return b.by_shard(dealt, repeated, "shingle long, id long, n int, leader long")
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of ids whose whole texts are similar enough."""
+def linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of ids whose whole texts in ``rows`` are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,6 +125,8 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 ok = (common > 0) & (100 * common >= PERCENT * (sizes[0] + sizes[1] - common))
                 yield batch.select(["a", "b"]).slice(left.first, len(ok)).filter(pa.array(ok))
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = written(rows_of(rows, ids, "id"), "texts-to-compare")
     whole = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return whole.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -142,11 +144,14 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     widespread = common["shingle"].to_numpy().view(np.uint64)
     shared = written(shared_shingles(rows, widespread, 4 * shard_count(df)), "shared-shingles")
 
-    shares = shared.groupBy("id", "leader").count()
-    leaders = shares.groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
+    # The smallest text that shares most with a text leads it, if it can be similar at all.
+    shares = shared.groupBy("id", "leader").agg(F.count("*").alias("both"), F.first("n").alias("n"))
+    leaders = shares.groupBy("id").agg(
+        F.max_by(F.struct("leader", "both", "n"), F.struct("both", -F.col("leader"))).alias("best")
+    ).select("id", "best.*")
     leaders = written(leaders, "leaders")
-    texts = written(rows.join(leaders.select("id"), "id", "left_semi"), "texts-to-compare")
-    first = written(linked(leaders.where("id <> leader").toDF("a", "b"), texts), "links-to-leaders")
+    led = leaders.where((F.col("id") != F.col("leader")) & (F.col("both") >= needed(F.col("n"))))
+    first = written(linked(led.select(F.col("id").alias("a"), F.col("leader").alias("b")), rows), "links-to-leaders")
 
     groups = leaders.select("id").join(first.toDF("id", "group"), "id", "left")
     groups = groups.groupBy("id").agg(F.coalesce(F.min("group"), F.col("id")).alias("group"))
@@ -163,7 +168,7 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     )
     low, high = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     pairs = met.where((F.col("both") >= needed(high)) & (100 * low >= PERCENT * high)).select("a", "b")
-    second = linked(written(pairs, "pairs-to-compare"), texts)
+    second = linked(written(pairs, "pairs-to-compare"), rows)
 
     found = components(first.union(second)).select(F.col("node").alias("id"), "component")
     sizes = measured.where("shingle is null").select("id", F.col("n").alias("n_shingles"))

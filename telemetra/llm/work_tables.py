@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from telemetra.settings import new_run_dir
 
@@ -20,3 +23,28 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def shard_count(df: DataFrame, per_split: int = 1) -> int:
     """Number of hash shards for work that grows with ``df``: a multiple of its input splits."""
     return max(1, df.rdd.getNumPartitions()) * per_split
+
+
+#: Bits of the filter in ``rows_of``; its size is fixed, however many keys there are.
+FILTER_BITS = 1 << 26
+
+
+def rows_of(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose ``name`` is among ``keys``, without shuffling most of the others.
+
+    A bitmap of hashed keys drops rows before the exact join.  With very many keys it drops fewer.
+    """
+    keys = keys.select(name).distinct()
+    place = F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
+    parts = keys.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator():
+        own = np.frombuffer(row.bits, np.uint8)
+        bits[(row.part - 1) * len(own) : row.part * len(own)] = own
+
+    @F.pandas_udf("boolean")
+    def possible(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return df.where(possible(place)).join(keys, name, "left_semi")

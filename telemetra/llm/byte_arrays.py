@@ -133,14 +133,17 @@ def shingles(word_hash: np.ndarray, text: np.ndarray, n_texts: int, width: int =
 
 
 def dealt(key: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row per shard that has keys: its number and, as bytes, the key and columns of its entries."""
+    """A row per shard that has keys: its number and, as bytes, the key and columns of its entries.
+
+    Columns of text have two dimensions, a row of bytes for each entry.
+    """
     shard = (key % U64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
     shard, columns = shard[order], {"key": key[order]} | {k: v[order] for k, v in columns.items()}
     begin = np.flatnonzero(np.diff(shard, prepend=-1))
     end = [*begin[1:], len(shard)]
     # Bytes of the same weight stand together, which compresses well.
-    planes = lambda v: v.view(np.uint8).reshape(len(v), -1).T.tobytes()
+    planes = lambda v: (v if v.ndim == 2 else v.view(np.uint8).reshape(len(v), -1).T).tobytes()
     cut = lambda v: pa.array([planes(v[a:b]) for a, b in zip(begin, end)], pa.binary())
     return pa.RecordBatch.from_arrays(
         [pa.array(shard[begin], pa.int32()), *map(cut, columns.values())], ["shard", *columns]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import class_model, mixing, packing, pii, quality_rules, similar_texts, vector_search
+from telemetra.llm import class_model, mixing, packing, pii, quality_rules, repeated_passages, similar_texts, vector_search
 from telemetra.llm import text_columns as t
 from telemetra.llm.work_tables import shard_count, written
 from telemetra.tables import read_table
@@ -83,3 +83,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of word shingles and the group of near duplicates it belongs to."""
     return similar_texts.similar_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: what is left without the passages that earlier documents hold."""
+    return repeated_passages.without_repeats(read_table(spark, folder, "documents")).drop("kept")

@@ -23,10 +23,9 @@ def _small(s: np.ndarray) -> np.ndarray:
 
 def _ranks(c: np.ndarray) -> np.ndarray:
     """How often each symbol stands earlier in ``c``."""
-    # Sorting is much faster for 16-bit numbers.
     if not len(c):
         return np.zeros(0, np.int64)
-    order = (c.astype(np.uint16) if c.max() < 1 << 16 else c).argsort(kind="stable")
+    order = c.argsort(kind="stable")
     own, count = c[order], np.arange(len(c))
     begin = count.copy()
     begin[1:][own[1:] == own[:-1]] = 0
@@ -62,7 +61,7 @@ def _induced(s: np.ndarray, small: np.ndarray, starts: np.ndarray, n_symbols: in
     tail = np.cumsum(size)
     c = s[starts]
     own = np.bincount(c, minlength=n_symbols)
-    sa = np.full(n, -1, np.int64)
+    sa = np.full(n, -1, np.int32 if n < 2**31 else np.int64)
     sa[tail[c] - own[c] + _ranks(c)] = starts
     _scan(sa, s, ~small, tail - size)
     sa[small[sa] & (sa >= 0)] = -1
@@ -76,6 +75,8 @@ def _induced(s: np.ndarray, small: np.ndarray, starts: np.ndarray, n_symbols: in
 def suffix_array(s: np.ndarray) -> np.ndarray:
     """Starts of the suffixes of ``s`` in order.  ``s`` ends with 0, which stands nowhere else."""
     n, n_symbols = len(s), int(s.max()) + 1
+    # Scans read symbols in no order, so small arrays are much faster.
+    s = s.astype(np.uint16 if n_symbols <= 1 << 16 else np.int32 if n_symbols < 2**31 else np.int64)
     small = _small(s)
     first = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     if len(first) < 2:

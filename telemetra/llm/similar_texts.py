@@ -153,8 +153,8 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     led = leaders.where((F.col("id") != F.col("leader")) & (F.col("both") >= needed(F.col("n"))))
     first = written(linked(led.select(F.col("id").alias("a"), F.col("leader").alias("b")), rows), "links-to-leaders")
 
-    groups = leaders.select("id").join(first.toDF("id", "group"), "id", "left")
-    groups = groups.groupBy("id").agg(F.coalesce(F.min("group"), F.col("id")).alias("group"))
+    groups = leaders.select("id").join(components(first).toDF("id", "group"), "id", "left")
+    groups = groups.select("id", F.coalesce("group", "id").alias("group"))
     grouped = shared.select("shingle", "id", "n").join(groups, "id")
     split = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     grouped = written(grouped.join(split.select("shingle"), "shingle", "left_semi"), "token-groups")

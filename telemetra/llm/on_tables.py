@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import class_model, mixing, packing, pii, quality_rules, repeated_passages, similar_texts, vector_search
+from telemetra.llm import class_model, factorisation_machine, language, mixing, packing, pii, quality_rules, repeated_passages, similar_texts, vector_search
 from telemetra.llm import text_columns as t
 from telemetra.llm.work_tables import shard_count, written
 from telemetra.tables import read_table
@@ -88,3 +88,42 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: what is left without the passages that earlier documents hold."""
     return repeated_passages.without_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+#: Documents whose most likely language is less likely than this are rejected.
+LANGUAGE_CONFIDENCE = 0.5
+
+
+def with_language(docs: DataFrame) -> DataFrame:
+    """Documents with their language; the source stands for the host, and there is no address."""
+    return language.identified(docs, F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its most likely language, how likely it is, and whether that is enough."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    enough = F.coalesce(F.col("confidence") >= LANGUAGE_CONFIDENCE, F.lit(False))
+    return with_language(docs).select("doc_id", "language", "confidence", enough.alias("kept"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: its most likely language from text, declared language, host and address suffix."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]{2})", 1))
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
+    filled = lambda c: F.when(c != "", c)
+    found = language.identified(pages, text, filled(declared), filled(host), filled(F.regexp_extract(host, r"\.([^.]+)$", 1)))
+    return found.select("page_id", "language", "confidence")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability of good quality, by a model of three quarters of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    order = F.crc32(F.col("doc_id").cast("string"))
+    held_out = F.coalesce(order % 4 == 2, F.lit(False))
+    labels = read_table(spark, folder, "labels").where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    labelled = docs.join(labels, "doc_id").where(~held_out)
+    machine = factorisation_machine.learned(labelled, F.xxhash64("doc_id").cast("double"))
+    scored = factorisation_machine.scored(docs, machine)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -7,13 +7,11 @@ out, and only the days a batch touches are read to find them.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from telemetra.functions.times import utc_date
 
@@ -21,15 +19,12 @@ DAY = "day"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("/") or path.startswith("file:"):
-        return os.path.isdir(path.removeprefix("file:")) and any(
-            not n.startswith((".", "_")) for n in os.listdir(path.removeprefix("file:"))
-        )
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
+    """Whether the path's own file system, local or shared, holds rows written there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return False
+    return any(not f.getPath().getName().startswith((".", "_")) for f in files.listStatus(folder))
 
 
 def with_day(rows: DataFrame, time_col: str) -> DataFrame:
@@ -47,8 +42,10 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], time_col: str) ->
     spark = rows.sparkSession
     rows = with_day(rows, time_col)
     if table_exists(spark, path):
-        days = rows.select(DAY).distinct()
-        existing = spark.read.parquet(path).join(days, DAY, "left_semi").select(*key).distinct()
+        days = rows.select(F.col(DAY).alias("touched")).distinct()
+        stored = spark.read.parquet(path)
+        # Rows without a time stand in a partition of their own, which a null-safe match finds again.
+        existing = stored.join(days, stored[DAY].eqNullSafe(days.touched), "left_semi").select(*key).distinct()
         cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(existing[k]) for k in key])
         rows = rows.join(existing, cond, "left_anti")
     rows.write.mode("append").partitionBy(DAY).parquet(path)

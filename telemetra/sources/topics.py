@@ -23,6 +23,9 @@ MESSAGE_SCHEMA = (
     "key string, value string, topic string, `partition` int, `offset` bigint, `timestamp` timestamp"
 )
 
+# A file stream skips files older than this, against the newest seen; sources may be offline for long.
+ANY_AGE = "36500d"
+
 NULL_VALUE = "NULL_VALUE"
 MALFORMED = "MALFORMED"
 
@@ -31,7 +34,7 @@ def read_messages(spark: SparkSession, path: str, streaming: bool = False, max_f
     """Topic records stored as Parquet, as a batch or as a file stream."""
     if not streaming:
         return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -40,7 +43,7 @@ def read_messages(spark: SparkSession, path: str, streaming: bool = False, max_f
 def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Topic records landing as Parquet files in ``folder`` (optionally only files matching ``file_glob``)."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:

@@ -24,7 +24,7 @@ from telemetra.schemas import EDGE_LOG_COLUMNS
 from telemetra.settings import DLQ_TOPIC, KPI_TOPIC, PARSED_TOPIC, EPOCH_START
 from telemetra.sinks.messages import batch_folder, write_messages
 from telemetra.sources import edge_logs as edge
-from telemetra.sources.topics import read_parsed_events, read_raw_topics
+from telemetra.sources.topics import ANY_AGE, read_parsed_events, read_raw_topics
 from telemetra.streaming.dedup_stream import dedup_stream
 from telemetra.streaming.runner import run_each_batch, run_to_parquet
 
@@ -118,7 +118,7 @@ def edge_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     restart no file is read twice or skipped; rows that reach a file late arrive
     in a new file and are read when it lands.
     """
-    reader = spark.readStream.schema(edge.EDGE_FILE_SCHEMA)
+    reader = spark.readStream.schema(edge.EDGE_FILE_SCHEMA).option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:

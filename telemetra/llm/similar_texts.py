@@ -6,8 +6,9 @@
    shingles, if the two are really similar.  Large groups of copies fall together here, each text
    after one comparison.
 3. The matrix of shingles and groups holds the union of each group's shingles.  A text opens another
-   group only if it shares enough of them with that union, and is compared only with the members that
-   share enough themselves.
+   group only if it shares enough of them with that union.  Texts and the groups that they open meet in
+   blocks of bounded size, where the shingles of the members are looked up once for all texts.  One
+   link to a group is enough, since its members are linked already.
 
 Every comparison counts shingles of the whole texts, so the links are exact up to equal 64-bit hashes.
 """
@@ -32,6 +33,10 @@ PERCENT = 75
 PER_EXTRA = 20
 #: How many widespread shingles the common order puts last.  The order affects time only.
 WIDESPREAD = 100_000
+#: About how many shingles of members, and of texts that ask, meet in one block.
+BLOCK = 500_000
+#: Bytes of texts after which the blocks that have arrived whole are compared.
+HELD_BYTES = 8_000_000
 
 
 def _shingled(texts: b.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +136,72 @@ def linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return whole.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _links_in_blocks(table: pa.Table) -> pa.RecordBatch:
+    """A link from each text that asks to a similar member of its block, if there is one.
+
+    Rows stand in the order of ``block``.
+    """
+    table = table.combine_chunks()
+    block, ids = table["block"].to_numpy(), table["id"].to_numpy()
+    asks = table["asks"].to_numpy(zero_copy_only=False)
+    sets = [_shingled(texts) for batch in table.to_batches() for texts in b.chunks(batch["text"])]
+    size = np.concatenate([np.diff(begin) for _, begin in sets])
+    owner = np.repeat(np.arange(len(size)), size)
+    key = b.mix(np.concatenate([found for found, _ in sets]) ^ b.mix(block.view(np.uint64))[owner])
+    begin, end = np.searchsorted(block, block), np.searchsorted(block, block, side="right")
+
+    asked = asks[owner]
+    order = np.argsort(key[~asked])
+    held, holder = key[~asked][order], owner[~asked][order]
+    low, high = (np.searchsorted(held, key[asked], side=side) for side in ("left", "right"))
+    last = np.cumsum(np.where(asks, size, 0))
+    pairs = []
+    for row in np.flatnonzero(asks):
+        own = slice(last[row] - size[row], last[row])
+        n = high[own] - low[own]
+        at = np.repeat(low[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(holder[at] - begin[row], minlength=end[row] - begin[row])
+        total = size[row] + size[begin[row] : end[row]] - common
+        similar = (common > 0) & (100 * common >= PERCENT * total)
+        if similar.any():
+            pairs.append((row, begin[row] + similar.argmax()))
+    found = np.array(pairs, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], ["a", "b"])
+
+
+def linked_to_groups(opened: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) from texts to groups they open (``id``, ``group``, ``n``), one a block at most.
+
+    Large groups, and groups that many texts open, are cut into blocks by hashes of the ids.
+    """
+    blocks_of = lambda df, name: df.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).alias(name))
+    cut = blocks_of(opened, "by_asking").join(blocks_of(members, "by_member"), "group")
+    own = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts))
+    each = lambda parts: F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+    held = F.transform(each("by_asking"), lambda i: F.xxhash64("group", own("by_member"), i))
+    asking = F.transform(each("by_member"), lambda i: F.xxhash64("group", i, own("by_asking")))
+    meet = members.join(cut, "group").select("id", F.lit(False).alias("asks"), F.explode(held).alias("block"))
+    meet = meet.union(opened.join(cut, "group").select("id", F.lit(True), F.explode(asking)))
+    meet = written(meet, "blocks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(w.nbytes for w in waiting) > HELD_BYTES:
+                table = pa.Table.from_batches(waiting)
+                block = table["block"].to_numpy()
+                whole = int(np.searchsorted(block, block[-1]))
+                if whole:
+                    yield _links_in_blocks(table.slice(0, whole))
+                waiting = table.slice(whole).to_batches()
+        if sum(map(len, waiting)):
+            yield _links_in_blocks(pa.Table.from_batches(waiting))
+
+    texts = meet.join(rows_of(rows, meet, "id"), "id").select("block", "asks", "id", "text")
+    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+
+
 def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Key, ``n_shingles`` and ``component_id`` (smallest key that links lead to) for each row.
 
@@ -153,22 +224,21 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     led = leaders.where((F.col("id") != F.col("leader")) & (F.col("both") >= needed(F.col("n"))))
     first = written(linked(led.select(F.col("id").alias("a"), F.col("leader").alias("b")), rows), "links-to-leaders")
 
-    groups = leaders.select("id").join(components(first).toDF("id", "group"), "id", "left")
-    groups = groups.select("id", F.coalesce("group", "id").alias("group"))
-    grouped = shared.select("shingle", "id", "n").join(groups, "id")
+    members = leaders.select("id", "n").join(components(first).toDF("id", "group"), "id", "left")
+    members = written(members.select("id", "n", F.coalesce("group", "id").alias("group")), "group-members")
+    grouped = shared.select("shingle", "id").join(members, "id")
     split = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     grouped = written(grouped.join(split.select("shingle"), "shingle", "left_semi"), "token-groups")
 
     matrix = grouped.select("shingle", F.col("group").alias("other")).distinct()
-    visits = grouped.join(matrix, "shingle").where("other < group").groupBy("id", "other").agg(F.count("*").alias("bound"), F.first("n").alias("n"))
-    opened = visits.where(F.col("bound") >= needed(F.col("n"))).select("id", "other")
-    asked = grouped.join(opened, "id").select("shingle", F.col("other").alias("group"), F.col("id").alias("a"), F.col("n").alias("n_a"))
-    met = asked.join(grouped, ["shingle", "group"]).groupBy("a", F.col("id").alias("b")).agg(
-        F.count("*").alias("both"), F.first("n_a").alias("n_a"), F.first("n").alias("n_b")
+    visits = grouped.join(matrix, "shingle").where("other < group").groupBy("id", F.col("other").alias("group")).agg(
+        F.count("*").alias("bound"), F.first("n").alias("n")
     )
-    low, high = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    pairs = met.where((F.col("both") >= needed(high)) & (100 * low >= PERCENT * high)).select("a", "b")
-    second = linked(written(pairs, "pairs-to-compare"), rows)
+    sizes = members.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    opened = visits.where(F.col("bound") >= needed(F.col("n"))).join(sizes, "group")
+    opened = opened.where((100 * F.col("n") >= PERCENT * F.col("least")) & (100 * F.col("most") >= PERCENT * F.col("n")))
+    opened = written(opened.select("id", "group", "n"), "opened-groups")
+    second = written(linked_to_groups(opened, members, rows), "links-to-groups")
 
     found = components(first.union(second)).select(F.col("node").alias("id"), "component")
     sizes = measured.where("shingle is null").select("id", F.col("n").alias("n_shingles"))

@@ -27,8 +27,6 @@ from telemetra.settings import ARRIVAL_CHUNK_MS, DEDUP_TTL_MS, state_root
 
 RAW_ARRIVAL = ("timestamp", "topic", "partition", "offset")
 DEDUP_KEY = ("dev_eui", "f_cnt")
-# Rows without a full key are spread over this many groups.
-FREE_BUCKETS = 4096
 
 
 def dedup_ttl(
@@ -100,11 +98,11 @@ def find_hot_keys(sample: DataFrame, fraction: float, key=DEDUP_KEY, threshold:
 def dedup_ttl_fold(d: DataFrame, key: list[str], order: list[str], ttl_ms: int, columns: list[str]) -> DataFrame:
     """The fold: one shuffle by key, records sorted by arrival and folded in the JVM."""
     # Rows without a full key are kept and touch no state.  They ride in the
-    # same shuffle, spread over buckets of a hash of their arrival position, so
-    # the input is read once and no union is needed.
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(FREE_BUCKETS))
+    # same shuffle, each in a group of its own named by a hash of its arrival
+    # position, so the input is read once and no group grows with their number.
+    own = F.xxhash64(*[F.col(c) for c in order])
     group = {f"_k{i}": F.when(F.col("_has_key"), F.col(c)) for i, c in enumerate(key)}
-    group["_free_bucket"] = F.when(~F.col("_has_key"), bucket)
+    group["_no_key"] = F.when(~F.col("_has_key"), own)
     # Rows are hash-partitioned on the group first, so the whole collect happens
     # after the shuffle; a map-side partial collect would only copy the rows.
     d = d.withColumns(group).repartition(*group)

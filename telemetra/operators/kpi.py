@@ -86,14 +86,25 @@ def _in_range(value: Column, lo: float, hi: float) -> Column:
     return (value >= F.lit(lo)) & (value <= F.lit(hi))
 
 
+def _window_measures(lo: float, hi: float) -> list[Column]:
+    v = F.col("value_num")
+    return [F.sum(v).alias("total"), F.count_if(_in_range(v, lo, hi)).alias("ok"), F.count(v).alias("n")]
+
+
 def window_aggregates(weighings: DataFrame, lo: float = YIELD_LO, hi: float = YIELD_HI) -> DataFrame:
     """One partial-then-final aggregate for both KPIs: total, ok and non-null counts per window."""
-    v = F.col("value_num")
-    return weighings.groupBy(*WINDOW_GROUP).agg(
-        F.sum(v).alias("total"),
-        F.count_if(_in_range(v, lo, hi)).alias("ok"),
-        F.count(v).alias("n"),
-    )
+    return weighings.groupBy(*WINDOW_GROUP).agg(*_window_measures(lo, hi))
+
+
+def closing_aggregates(weighings: DataFrame, grace: str, lo: float = YIELD_LO, hi: float = YIELD_HI) -> DataFrame:
+    """``window_aggregates`` of a stream, whose windows close: later weighings no longer count.
+
+    A window closes, and leaves the state, once stream time has passed its end by ``grace``.
+    """
+    day = F.window("record_time", f"{KPI_WINDOW_MS} milliseconds")
+    timed = weighings.withWatermark("record_time", grace)
+    agg = timed.groupBy(*KPI_GROUP, day.alias("window")).agg(*_window_measures(lo, hi))
+    return agg.select("*", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")).drop("window")
 
 
 def _kpi_value(kind: Column, total: Column, ok: Column, n: Column) -> Column:
@@ -103,8 +114,12 @@ def _kpi_value(kind: Column, total: Column, ok: Column, n: Column) -> Column:
 
 def daily_kpis(weighings: DataFrame, lo: float = YIELD_LO, hi: float = YIELD_HI) -> DataFrame:
     """KPI value per KPI type, tenant, line and window from windowed weighings."""
-    agg = window_aggregates(weighings, lo, hi)
-    return agg.select(
+    return kpis_of(window_aggregates(weighings, lo, hi))
+
+
+def kpis_of(aggregates: DataFrame) -> DataFrame:
+    """KPI rows from the aggregates of each window."""
+    return aggregates.select(
         "tenant_id", "line_id", "kpi_type",
         F.when(F.col("kpi_type") == PRODUCTION, F.lit(TOTAL_WEIGHT)).otherwise(F.lit(YIELD_RATIO)).alias("kpi_key"),
         "window_start", "window_end",

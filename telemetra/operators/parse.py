@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.frames import decode_frame, frame_bytes
 from telemetra.functions.identity import source_id
-from telemetra.functions.json_parse import with_parsed_json
+from telemetra.functions.json_parse import not_one_json_value, with_parsed_json
 from telemetra.functions.times import parse_instant
 from telemetra.schemas import CANONICAL_COLUMNS, ROUTING_FIELDS
 from telemetra.settings import DEFAULT_VALUE_PATH, ensure_parser_settings
@@ -42,7 +42,7 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 def _not_json(text: Column, parsed: Column) -> Column:
     """True when the text is not JSON at all (a valid non-object value is not an error)."""
-    return parsed[_CORRUPT].isNotNull() & F.try_parse_json(text).isNull()
+    return (parsed[_CORRUPT].isNotNull() & F.try_parse_json(text).isNull()) | not_one_json_value(text)
 
 
 def parse_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:

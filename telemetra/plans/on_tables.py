@@ -38,7 +38,7 @@ from telemetra.plans import edge_jobs, kpi_job, parser_job
 from telemetra.settings import PARSED_TOPIC, RAW_TOPICS
 from telemetra.sources import edge_logs as edge
 from telemetra.sources.topics import read_kpi_events, read_messages, read_parsed_events, read_raw_topics
-from telemetra.tables import table_path
+from telemetra.tables import stream_path, table_path
 
 POSITION = ("topic", "partition", "offset")
 
@@ -136,7 +136,7 @@ def merge_raw_streams(spark: SparkSession, folder: str) -> DataFrame:
     from telemetra.sources.topics import read_message_stream
     from telemetra.streaming.runner import run_to_parquet
 
-    streams = [read_raw_topics(read_message_stream(spark, folder, "raw_messages.parquet"), (t,)) for t in RAW_TOPICS]
+    streams = [read_raw_topics(read_message_stream(spark, stream_path(folder, "raw_messages")), (t,)) for t in RAW_TOPICS]
     return spark.read.parquet(run_to_parquet(merge(*streams), new_run_dir(spark, "merge_raw_streams")))
 
 
@@ -373,7 +373,7 @@ def dedup_ttl_stream(spark: SparkSession, folder: str) -> DataFrame:
     from telemetra.sources.topics import read_message_stream
     from telemetra.streaming.jobs import dedup_decisions_stream
 
-    out = dedup_decisions_stream(read_message_stream(spark, folder, "raw_messages.parquet"),
+    out = dedup_decisions_stream(read_message_stream(spark, stream_path(folder, "raw_messages")),
                                  new_run_dir(spark, "dedup_ttl_stream"))
     return spark.read.parquet(out)
 
@@ -383,7 +383,7 @@ def running_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
     from telemetra.sources.topics import read_message_stream
     from telemetra.streaming.jobs import kpi_updates_stream, last_values
 
-    updates = kpi_updates_stream(read_message_stream(spark, folder, "bus_messages.parquet"),
+    updates = kpi_updates_stream(read_message_stream(spark, stream_path(folder, "bus_messages")),
                                  new_run_dir(spark, "running_kpis_stream"))
     return last_values(spark, updates)
 
@@ -393,7 +393,7 @@ def tail_edge_logs(spark: SparkSession, folder: str, start=None) -> DataFrame:
     from telemetra.streaming.jobs import edge_log_stream
     from telemetra.streaming.runner import run_to_parquet
 
-    stream = edge_log_stream(spark, folder, "edge_logs.parquet", start or EPOCH_START)
+    stream = edge_log_stream(spark, stream_path(folder, "edge_logs"), start=start or EPOCH_START)
     return spark.read.parquet(run_to_parquet(stream, new_run_dir(spark, "tail_edge_logs")))
 
 
@@ -406,5 +406,5 @@ def edge_realtime_publish(spark: SparkSession, folder: str, start=None) -> DataF
 
     run = new_run_dir(spark, "edge_realtime_publish")
     target = os.path.join(run, "topics")
-    run_realtime_publish(spark, folder, target, run, start or EPOCH_START, "edge_logs.parquet")
+    run_realtime_publish(spark, stream_path(folder, "edge_logs"), target, run, start or EPOCH_START)
     return read_written(spark, target).select("topic", "key", "value", "source_file", "id", "received_at")

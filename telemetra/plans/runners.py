@@ -160,9 +160,10 @@ def run_raw_to_serving(raw: DataFrame, out: str) -> dict[str, str]:
     """Parse, dedup and validate raw records into the three raw serving tables, dead letters beside them."""
     processed = _reliable(parser_job.parse_raw(raw, carry=("key", "value")))
     paths = _write_serving(parser_job.canonical_events(processed), out, POSITION)
-    letters = parser_job.dead_letters(processed)
+    letters = parser_job.dead_letters(processed, keep=(*POSITION, "timestamp"))
     paths["dead_letters"] = table_path(out, "raw.dead_letters")
-    append_new(letters, paths["dead_letters"], POSITION, "occurred_at")
+    # Stored under the day of the record, so a rerun on another day finds them.
+    append_new(letters, paths["dead_letters"], POSITION, "timestamp")
     return paths
 
 
@@ -174,9 +175,9 @@ def run_edge_to_serving(spark: SparkSession, edge_path: str, out: str) -> dict[s
     # Edge rows are named by (source_file, id); exact repeats share it and are one row when loaded.
     paths = _write_serving(events, out, ("source_file", "id"))
     letters = processed.filter((F.col("outcome") != "VALID") & F.coalesce(F.col("kept"), F.lit(True))).select(
-        "source_file", "id", F.col("outcome").alias("reason"), "detail", F.current_timestamp().alias("occurred_at"))
+        "source_file", "id", "edge_ingest_time", F.col("outcome").alias("reason"), "detail", F.current_timestamp().alias("occurred_at"))
     paths["dead_letters"] = table_path(out, "raw.dead_letters")
-    append_new(letters, paths["dead_letters"], ("source_file", "id"), "occurred_at")
+    append_new(letters, paths["dead_letters"], ("source_file", "id"), "edge_ingest_time")
     return paths
 
 

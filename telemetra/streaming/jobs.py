@@ -12,7 +12,8 @@ from telemetra.functions.identity import kpi_message_key
 from telemetra.functions.times import parse_instant
 from telemetra.operators.kpi import (
     _kpi_value,
-    daily_kpis,
+    closing_aggregates,
+    kpis_of,
     select_weighings,
     to_kpi_events,
     tumbling_window,
@@ -70,10 +71,9 @@ def kpi_updates_stream(bus_messages: DataFrame, run_dir: str, late_grace: str |
     counts, as backfills need.
     """
     events, _ = read_parsed_events(bus_messages)
-    weighings = tumbling_window(select_weighings(events))
-    if late_grace:
-        weighings = weighings.withWatermark("record_time", late_grace)
-    agg = window_aggregates(weighings).select(
+    weighings = select_weighings(events)
+    windows = closing_aggregates(weighings, late_grace) if late_grace else window_aggregates(tumbling_window(weighings))
+    agg = windows.select(
         "tenant_id", "line_id", "kpi_type", "window_start", "window_end",
         _kpi_value(F.col("kpi_type"), F.col("total"), F.col("ok"), F.col("n")).alias("value_num"),
     )
@@ -97,8 +97,7 @@ def last_values(spark: SparkSession, updates: str) -> DataFrame:
 def run_kpi_stream(bus_messages: DataFrame, out: str, run_dir: str, grace: str = "2 minutes") -> None:
     """The live KPI job on a stream: updates published to kpi.event keyed tenant|line as windows change."""
     events, _ = read_parsed_events(bus_messages)
-    weighings = tumbling_window(select_weighings(events)).withWatermark("record_time", grace)
-    kpis = daily_kpis(weighings)
+    kpis = kpis_of(closing_aggregates(select_weighings(events), grace))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         msgs = to_kpi_events(batch).select(

@@ -113,29 +113,6 @@ def shared_shingles(rows: DataFrame, widespread: np.ndarray, shards: int) -> Dat
     return b.by_shard(dealt, repeated, "shingle long, id long, n int, leader long")
 
 
-def linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of ids whose whole texts in ``rows`` are similar enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in b.chunks_together(batch["text_a"], batch["text_b"]):
-                sets = [_shingled(left), _shingled(right)]
-                sizes = [np.diff(begin) for _, begin in sets]
-                owner = np.concatenate([np.repeat(np.arange(len(n)), n) for n in sizes])
-                found = np.concatenate([f for f, _ in sets])
-                order = np.lexsort((found, owner))
-                found, owner = found[order], owner[order]
-                both = (found[1:] == found[:-1]) & (owner[1:] == owner[:-1])
-                common = np.bincount(owner[1:][both], minlength=len(sizes[0]))
-                ok = (common > 0) & (100 * common >= PERCENT * (sizes[0] + sizes[1] - common))
-                yield batch.select(["a", "b"]).slice(left.first, len(ok)).filter(pa.array(ok))
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    texts = written(rows_of(rows, ids, "id"), "texts-to-compare")
-    whole = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return whole.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-
-
 def _links_in_blocks(table: pa.Table) -> pa.RecordBatch:
     """A link from each text that asks to a similar member of its block, if there is one.
 
@@ -222,7 +199,9 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     ).select("id", "best.*")
     leaders = written(leaders, "leaders")
     led = leaders.where((F.col("id") != F.col("leader")) & (F.col("both") >= needed(F.col("n"))))
-    first = written(linked(led.select(F.col("id").alias("a"), F.col("leader").alias("b")), rows), "links-to-leaders")
+    led = led.select("id", F.col("leader").alias("group"), "n")
+    alone = led.groupBy("group").agg(F.max("n").alias("n")).select(F.col("group").alias("id"), "group", "n")
+    first = written(linked_to_groups(led, alone, rows), "links-to-leaders")
 
     members = leaders.select("id", "n").join(components(first).toDF("id", "group"), "id", "left")
     members = written(members.select("id", "n", F.coalesce("group", "id").alias("group")), "group-members")

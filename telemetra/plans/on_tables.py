@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.encode import canonical_json, dead_letter_json, kpi_json
 from telemetra.functions.identity import kpi_message_key
-from telemetra.operators import reports
+from telemetra.operators import reports, series
 from telemetra.operators.dedup import RAW_ARRIVAL, dedup_ttl
 from telemetra.operators.kpi import (
     assign_event_time,
@@ -34,7 +34,7 @@ from telemetra.operators.parse import (
     to_canonical,
 )
 from telemetra.operators.route import env_rows, kpi_rows, machine_rows, route_events, scale_rows
-from telemetra.plans import edge_jobs, kpi_job, parser_job
+from telemetra.plans import edge_follow, edge_jobs, kpi_job, parser_job
 from telemetra.settings import PARSED_TOPIC, RAW_TOPICS
 from telemetra.sources import edge_logs as edge
 from telemetra.sources.topics import read_kpi_events, read_messages, read_parsed_events, read_raw_topics
@@ -111,6 +111,19 @@ def publish_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_written(spark, target).select("topic", "key", "value")
 
 
+def edge_catch_up_publish(spark: SparkSession, folder: str, start=None, cutoff=None) -> DataFrame:
+    """Publish edge history up to ``cutoff`` (default: now), then what the files hold beyond it."""
+    import datetime as dt
+
+    from telemetra.settings import EPOCH_START, new_run_dir
+
+    out, logs = new_run_dir(spark, "edge_catch_up"), table_path(folder, "edge_logs")
+    start = start or EPOCH_START
+    edge_follow.publish_changes(spark, logs, out, start, cutoff or dt.datetime.now(dt.timezone.utc))
+    edge_follow.publish_changes(spark, logs, out, start)
+    return edge_follow.published(spark, out)
+
+
 def edge_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     events = edge_jobs.edge_canonical_events(_edge(spark, folder))
     kpis = daily_kpis(tumbling_window(select_weighings(events)))
@@ -366,6 +379,27 @@ def approx_unit_weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unit_weight_quantiles(tumbling_window(select_weighings(_events(spark, folder))))
 
 
+def readings_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return series.hourly_readings(_events(spark, folder))
+
+
+def reading_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    found = series.reading_outliers(_events(spark, folder))
+    return found.select(*POSITION, "source_id", "value_num", "median", "mad", "score")
+
+
+def line_run_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return series.line_runs(_events(spark, folder))
+
+
+def weighing_process_context(spark: SparkSession, folder: str) -> DataFrame:
+    return series.weighing_context(_events(spark, folder))
+
+
+def repair_routing_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return series.repaired_routing(_events(spark, folder))
+
+
 # --- streaming forms ---------------------------------------------------------
 
 def dedup_ttl_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,14 +47,14 @@ def _ts(value) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def scan_edge_logs(spark: SparkSession, path: str, start=None, cutoff=None) -> DataFrame:
+def scan_edge_logs(spark: SparkSession, path: str | list[str], start=None, cutoff=None) -> DataFrame:
     """Every edge log row with received_at as a UTC timestamp (microseconds).
 
-    ``path`` is a Parquet file or folder of landed edge logs.  Optional bounds
+    ``path`` is a Parquet file or folder of landed edge logs, or a list of them.  Optional bounds
     keep start < received_at <= cutoff; a text prefilter on the raw column
     lets the Parquet reader skip row groups, and the exact test is on the instant.
     """
-    raw = spark.read.schema(EDGE_FILE_SCHEMA).parquet(path)
+    raw = spark.read.schema(EDGE_FILE_SCHEMA).parquet(*([path] if isinstance(path, str) else path))
     text = F.col("received_at")
     if start is not None:
         raw = raw.filter(text >= F.lit(_text_bound(_instant(start) - _OFFSET_SLACK)))

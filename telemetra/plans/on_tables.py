@@ -7,6 +7,8 @@ the job's result as a DataFrame, computed over the whole tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,20 @@ from telemetra.operators.parse import (
     select_metric_value,
     to_canonical,
 )
-from telemetra.operators.route import env_rows, kpi_rows, machine_rows, route_events, scale_rows
-from telemetra.plans import edge_follow, edge_jobs, kpi_job, parser_job
-from telemetra.settings import PARSED_TOPIC, RAW_TOPICS
+from telemetra.operators.route import (
+    ENV,
+    MACHINE,
+    SCALE,
+    env_rows,
+    kpi_rows,
+    machine_rows,
+    route_events,
+    scale_rows,
+)
+from telemetra.plans import edge_follow, edge_jobs, kpi_job, parser_job, runners
+from telemetra.schemas import SHARED_SERVING_COLUMNS
+from telemetra.settings import EPOCH_START, PARSED_TOPIC, RAW_TOPICS, new_run_dir
+from telemetra.sinks.tables import append_new, stored_rows
 from telemetra.sources import edge_logs as edge
 from telemetra.sources.topics import read_kpi_events, read_messages, read_parsed_events, read_raw_topics
 from telemetra.tables import stream_path, table_path
@@ -103,7 +116,6 @@ def edge_backfill_publish(spark: SparkSession, folder: str, start=None, cutoff=N
 
 def publish_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Write every edge row's envelope to its topic under a fresh folder and read the records back."""
-    from telemetra.settings import new_run_dir
     from telemetra.sinks.messages import read_written, write_messages
 
     target = new_run_dir(spark, "publish_raw")
@@ -115,7 +127,6 @@ def edge_catch_up_publish(spark: SparkSession, folder: str, start=None, cutoff=N
     """Publish edge history up to ``cutoff`` (default: now), then what the files hold beyond it."""
     import datetime as dt
 
-    from telemetra.settings import EPOCH_START, new_run_dir
 
     out, logs = new_run_dir(spark, "edge_catch_up"), table_path(folder, "edge_logs")
     start = start or EPOCH_START
@@ -131,9 +142,18 @@ def edge_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_to_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
-    routed = route_events(edge_jobs.edge_canonical_events(_edge(spark, folder)))
-    return routed.select("target", "source_file", "id", "event_time", "edge_ingest_time", "tenant_id", "line_id",
-                         "process", "device_type", "metric", "dev_eui", "device_name")
+    """Load edge history into new serving tables and return their common columns."""
+    logs = table_path(folder, "edge_logs")
+    events = route_events(edge_jobs.edge_canonical_events(_edge(spark, folder)))
+    return _served(runners.run_edge_to_serving(spark, logs, new_run_dir(spark, "edge_to_serving")),
+                   events.select("source_file", "id", *SHARED_SERVING_COLUMNS))
+
+
+def _served(tables: dict[str, str], like: DataFrame) -> DataFrame:
+    """Rows of the three sensor tables, each with its table as ``target``."""
+    targets = {ENV: runners.ENV_TABLE, SCALE: runners.SCALE_TABLE, MACHINE: runners.MACHINE_TABLE}
+    rows = [stored_rows(tables[table], like).select(F.lit(target).alias("target"), "*") for target, table in targets.items()]
+    return reduce(DataFrame.unionByName, rows)
 
 
 # --- raw topics and the parser ---------------------------------------------
@@ -144,7 +164,6 @@ def read_raw_topics_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_raw_streams(spark: SparkSession, folder: str) -> DataFrame:
     """The three raw topics each read as its own stream, united, run over everything landed."""
-    from telemetra.settings import new_run_dir
     from telemetra.sources.topics import merge_raw_streams as merge
     from telemetra.sources.topics import read_message_stream
     from telemetra.streaming.runner import run_to_parquet
@@ -234,10 +253,11 @@ def parse_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_topics_to_serving(spark: SparkSession, folder: str) -> DataFrame:
-    processed = parser_job.parse_raw(_raw(spark, folder), carry=())
-    routed = route_events(parser_job.canonical_events(processed))
-    return routed.select("target", *POSITION, "event_time", "edge_ingest_time", "tenant_id", "line_id", "process",
-                         "device_type", "metric", "dev_eui", "device_name")
+    """Load the raw topics into new serving tables and return their common columns."""
+    raw = _raw(spark, folder)
+    events = to_canonical(parse_raw_records(raw), POSITION)
+    return _served(runners.run_raw_to_serving(raw, new_run_dir(spark, "raw_to_serving")),
+                   events.select(*POSITION, *SHARED_SERVING_COLUMNS))
 
 
 def raw_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,31 +335,41 @@ def route_events_table(spark: SparkSession, folder: str) -> DataFrame:
     return sensor.unionByName(kpi)
 
 
+def _loaded(rows: DataFrame, name: str, time_col: str) -> DataFrame:
+    """The rows of a serving table after ``rows`` were loaded into a new one."""
+    path = new_run_dir(rows.sparkSession, name)
+    append_new(rows, path, POSITION, time_col)
+    return stored_rows(path, rows)
+
+
 def load_env(spark: SparkSession, folder: str) -> DataFrame:
-    return env_rows(route_events(_events(spark, folder)))
+    return _loaded(env_rows(route_events(_events(spark, folder))), "load_env", "edge_ingest_time")
 
 
 def load_scale(spark: SparkSession, folder: str) -> DataFrame:
-    return scale_rows(route_events(_events(spark, folder)))
+    return _loaded(scale_rows(route_events(_events(spark, folder))), "load_scale", "edge_ingest_time")
 
 
 def load_machine(spark: SparkSession, folder: str) -> DataFrame:
-    return machine_rows(route_events(_events(spark, folder)))
+    return _loaded(machine_rows(route_events(_events(spark, folder))), "load_machine", "edge_ingest_time")
 
 
 def load_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi_rows(_kpi_events(spark, folder))
+    return _loaded(kpi_rows(_kpi_events(spark, folder)), "load_kpi", "snapshot_time")
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the bus into new serving tables; return the records that could not be loaded."""
     bus = _bus(spark, folder)
-    a = read_parsed_events(bus)[1]
-    b = read_kpi_events(bus)[1]
-    return a.unionByName(b).select(*POSITION, "reason")
+    tables = runners.run_ingest(bus, new_run_dir(spark, "ingest"))
+    return stored_rows(tables["quarantine"], read_parsed_events(bus)[1].select(*POSITION, "reason"))
 
 
 def kpi_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.latest_kpis(_kpi_events(spark, folder))
+    """Merge all KPI updates into a new table of latest values and return its rows."""
+    bus = _bus(spark, folder)
+    table = runners.upsert_latest_kpis(bus, new_run_dir(spark, "kpi_latest"))
+    return stored_rows(table, reports.latest_kpis(read_kpi_events(bus)[0]))
 
 
 def kpi_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,7 +433,6 @@ def repair_routing_fields(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming forms ---------------------------------------------------------
 
 def dedup_ttl_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from telemetra.settings import new_run_dir
     from telemetra.sources.topics import read_message_stream
     from telemetra.streaming.jobs import dedup_decisions_stream
 
@@ -413,7 +442,6 @@ def dedup_ttl_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from telemetra.settings import new_run_dir
     from telemetra.sources.topics import read_message_stream
     from telemetra.streaming.jobs import kpi_updates_stream, last_values
 
@@ -423,7 +451,6 @@ def running_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tail_edge_logs(spark: SparkSession, folder: str, start=None) -> DataFrame:
-    from telemetra.settings import EPOCH_START, new_run_dir
     from telemetra.streaming.jobs import edge_log_stream
     from telemetra.streaming.runner import run_to_parquet
 
@@ -434,7 +461,6 @@ def tail_edge_logs(spark: SparkSession, folder: str, start=None) -> DataFrame:
 def edge_realtime_publish(spark: SparkSession, folder: str, start=None) -> DataFrame:
     import os
 
-    from telemetra.settings import EPOCH_START, new_run_dir
     from telemetra.sinks.messages import read_written
     from telemetra.streaming.jobs import run_realtime_publish
 

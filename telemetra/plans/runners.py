@@ -83,7 +83,8 @@ def run_ingest(bus: DataFrame, out: str) -> dict[str, str]:
     """
     events, aside_events = read_parsed_events(bus)
     kpis, aside_kpis = read_kpi_events(bus)
-    routed = route_events(events)
+    # Three tables are loaded from these events, and each load reads them twice.
+    routed = _reliable(route_events(events))
     paths = {name: table_path(out, name) for name in (ENV_TABLE, SCALE_TABLE, MACHINE_TABLE, KPI_TABLE)}
     append_new(env_rows(routed), paths[ENV_TABLE], POSITION, "edge_ingest_time")
     append_new(scale_rows(routed), paths[SCALE_TABLE], POSITION, "edge_ingest_time")

@@ -60,11 +60,6 @@ SHARED_SERVING_COLUMNS = (
     "event_time", "edge_ingest_time", "tenant_id", "line_id", "process",
     "device_type", "metric", "dev_eui", "device_name",
 )
-ENV_COLUMNS = SHARED_SERVING_COLUMNS + ("temperature", "humidity", "battery_mv", "battery_status", "source_id")
-SCALE_COLUMNS = SHARED_SERVING_COLUMNS + ("weight", "source_id")
-MACHINE_COLUMNS = SHARED_SERVING_COLUMNS + ("value", "value_bool", "source_id")
-KPI_SERVING_COLUMNS = ("snapshot_time", "tenant_id", "line_id", "kpi_type", "kpi_key", "value_num",
-                       "window_start", "window_end")
 
 # Edge log rows as the gateways store them, plus the file they came from.
 EDGE_LOG_COLUMNS = ("source_file", "id", "received_at", "topic", "tenant_id", "line_id", "process",

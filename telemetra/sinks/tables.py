@@ -51,6 +51,11 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], time_col: str) ->
     rows.write.mode("append").partitionBy(DAY).parquet(path)
 
 
+def stored_rows(path: str, like: DataFrame) -> DataFrame:
+    """The rows of the table at ``path`` with the columns of ``like``, also where it holds none."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(like.columns)
+
+
 def replace_days(rows: DataFrame, path: str, time_col: str) -> None:
     """Replace the day partitions present in ``rows``; other days stay as they are."""
     with_day(rows, time_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

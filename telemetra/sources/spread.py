@@ -1,20 +1,21 @@
 """Spreading of small inputs over the session's cores.
 
 A table stored as one Parquet row group is read by one task, so parsing it
-would use one core.  When the input arrives in fewer partitions than the
-session's default parallelism it is redistributed round-robin; inputs already
-split that finely (every large table) are left as they are.
+would use one core.  Inputs of fewer than ``most`` partitions, which is a few
+gigabytes at the usual split size, are redistributed round-robin over the
+cores, ``most`` of them at the most.  Larger inputs are never shuffled here,
+however many cores the cluster has.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+MOST_PARTITIONS = 32
 
-def spread(df: DataFrame) -> DataFrame:
+
+def spread(df: DataFrame, most: int = MOST_PARTITIONS) -> DataFrame:
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = min(df.sparkSession.sparkContext.defaultParallelism, most)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

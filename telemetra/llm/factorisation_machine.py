@@ -117,15 +117,22 @@ def fitted(x: Sparse, label: np.ndarray) -> Machine:
     return m._replace(bias=bias)
 
 
+def first_rows(df: DataFrame, order: Column, n: int) -> DataFrame:
+    """The ``n`` rows where the number ``order`` is smallest, and those that tie with the last.
+
+    The limit is found from the order alone, so no other column is sorted.
+    """
+    found = df.select(order.alias("o")).orderBy(F.col("o").asc_nulls_last()).limit(n)
+    last = found.agg(F.count(F.lit(1)).alias("n"), F.max("o").alias("o")).first()
+    return df if last.n < n else df.where(order <= last.o)
+
+
 def learned(labelled: DataFrame, order: Column, train_rows: int = TRAIN_ROWS) -> Machine:
-    """A machine from the columns ``text`` and ``label`` (0 or 1) of at most ``train_rows`` rows.
+    """A machine from the columns ``text`` and ``label`` (0 or 1) of the first ``train_rows`` rows.
 
     ``order`` is a number that picks the rows, smallest first.  Only their features reach the driver.
     """
-    n = labelled.count()
-    chosen = labelled.withColumn("o", order)
-    if n > train_rows:
-        chosen = chosen.where(F.col("o") <= chosen.approxQuantile("o", [train_rows / n], 0.001)[0])
+    chosen = first_rows(labelled, order, train_rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

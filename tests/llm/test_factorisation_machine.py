@@ -37,6 +37,19 @@ def test_held_out_accuracy(spark):
     assert np.mean([(r.score > 0.5) == r.label for r in got]) > 0.9
 
 
+def test_small_shares_are_chosen_exactly(spark):
+    df = spark.range(20_000).withColumn("o", F.xxhash64("id").cast("double"))
+    want = sorted((r.o, r.id) for r in df.collect())[:7]
+    assert sorted((r.o, r.id) for r in fm.first_rows(df, F.col("o"), 7).collect()) == want
+    assert fm.first_rows(df, F.col("o"), 30_000).count() == 20_000
+
+
+def test_few_of_many_rows_teach_both_labels(spark):
+    df = spark.range(20_000).select("id", F.when(F.col("id") % 2 == 0, "good").otherwise("bad").alias("text"), (1 - F.col("id") % 2).alias("label"))
+    got = fm.scored(df.limit(2), fm.learned(df, F.col("id").cast("double"), 16)).collect()
+    assert {r.text: r.score > 0.5 for r in got} == {"good": True, "bad": False}
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, 1), (2, "", 1)], "doc_id long, text string, score int")
     machine = fm.learned(df.select("text", F.col("score").alias("label")), F.lit(0.0))

@@ -34,6 +34,33 @@ def test_evidence_is_joined(spark):
     assert all(0 < r.confidence <= 1 for r in got.values())
 
 
+def test_other_languages_are_unlikely(spark):
+    rng = random.Random(0)
+    words = {
+        "en": "the of and to in is that for it was on are with as his they at be this from have or by one had not but what all were when we there can".split(),
+        "es": "de la que el en y los se del las un por con no una su para es al lo como más pero sus le ya este porque esta entre cuando muy sin sobre".split(),
+    }
+    others = [
+        "все люди рождаются свободными и равными в своем достоинстве и правах они наделены разумом и совестью",
+        "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan heille on annettu järki ja omatunto",
+        "人人生而自由在尊严和权利上一律平等他们赋有理性和良心并应以兄弟关系的精神相对待",
+        " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(40)),
+    ]
+    speak = lambda x: " ".join(rng.choice(words[x]) for _ in range(60))
+    rows = [(i, speak(x), x if i % 5 else None, "h", None) for i in range(400) for x in ["es" if i % 10 == 1 or i == 0 else "en"]]
+    rows += [(1000 + i, text, None, "h", None) for i, text in enumerate(others)]
+    got = {r.doc_id: r for r in find(spark.createDataFrame(rows, "doc_id long, text string, lang string, host string, suffix string")).collect()}
+    assert [i for i in range(400) if got[i].confidence < 0.9 or got[i].language != ("es" if i % 10 == 1 or i == 0 else "en")] == []
+    assert [others[i] for i in range(len(others)) if got[1000 + i].confidence >= 0.5] == []
+
+
+def test_every_declared_language_is_modelled(spark):
+    name = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(3))
+    rows = [(i, f"{name(i % 260) * 3} " * 20, name(i % 260), None, None) for i in range(520)]
+    got = find(spark.createDataFrame(rows, "doc_id long, text string, lang string, host string, suffix string")).collect()
+    assert [r.doc_id for r in got if r.language != r.lang] == []
+
+
 def test_nothing_declared(spark):
     df = spark.createDataFrame([(1, "a b c", None, "h", None)], "doc_id long, text string, lang string, host string, suffix string")
     assert [(r.language, r.confidence) for r in find(df).collect()] == [(None, None)]

@@ -69,7 +69,10 @@ def mixed(df: DataFrame, size: Column, source: Column, order: list[Column], buck
         F.coalesce(F.concat(F.lit("="), source), F.lit("null")).alias("part"),
         F.xxhash64(*order).alias("h"),
         F.struct(*order).alias("tie"),
-    ).withColumn("bucket", F.pmod(F.xxhash64("h"), F.lit(buckets)))
+    )
+    # Buckets are ranges of the hash, so the order within a source is the same for any number of them.
+    leading = F.shiftright("h", 32) + F.lit(1 << 31)
+    rows = rows.withColumn("bucket", F.shiftright(leading * F.lit(buckets), 32))
     counted = rows.groupBy("part", "bucket").agg(F.sum("size").alias("words"), F.first("source").alias("source"))
     per_source = targets(counted.groupBy("source").agg(F.sum("words").alias("source_size")))
     per_source = per_source.withColumn("part", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))).drop("source")

@@ -43,6 +43,14 @@ def test_mix(spark, seed):
     assert all(0 <= p <= 1 for r in got for p in r.positions)
 
 
+def test_number_of_buckets_changes_nothing(spark):
+    rows = [(i, "abc"[i % 3], 1 + i % 50) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mix = lambda n: {r.doc_id: r.positions for r in mixing.mixed(df, F.col("size"), F.col("source"), [F.col("doc_id")], n).collect()}
+    one = mix(1)
+    assert len(one) == 600 and mix(4) == one and mix(37) == one
+
+
 def test_training_order_and_empty_table(spark):
     df = spark.createDataFrame([(i, "ab"[i % 2], 10) for i in range(200)], "doc_id long, source string, size long")
     mix = lambda d: mixing.mixed(d, F.col("size"), F.col("source"), [F.col("doc_id")], 2)

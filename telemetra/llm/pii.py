@@ -34,7 +34,19 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: An account number with what may follow it, from every place where one can begin.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))")
+#: Characters of an account number by its country.
+IBAN_SIZE = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Score of a confirmed span before its context, and words that raise it within CONTEXT code points.
@@ -68,6 +80,23 @@ def mod97(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers whose checksum is right, cut to the size that their country uses.
+
+    Without a known size, all that can belong to the number has to pass.
+    """
+    free = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < free:
+            continue
+        places = [i for i, c in enumerate(m[1]) if c != " "][: IBAN_SIZE.get(m[1][:2])]
+        end = m.start() + places[-1] + 1
+        in_word = text[end : end + 1].isalnum() and text[end].isascii()
+        if 15 <= len(places) <= 34 and not in_word and mod97("".join(m[1][i] for i in places)):
+            yield m.start(), end
+            free = end
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Local part, ``@`` and a domain with a dot, found from each ``@`` outwards in linear time."""
     free, at = 0, text.find("@")
@@ -99,10 +128,8 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        code = m[0].replace(" ", "")
-        if 15 <= len(code) <= 34 and mod97(code):
-            yield "iban", m.start(), m.end()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _SSN.finditer(text):
         yield "ssn", m.start(), m.end()
 

@@ -38,6 +38,18 @@ def test_kinds_and_context():
     assert spans_of("1.2.3.4.5.6.7.8")[0][1:3] == (0, 7) and len(spans_of("1.2.3.4.5.6.7.8")) == 2
 
 
+def test_account_numbers_before_other_capitals():
+    """The numbers are published examples of their countries' formats, not real accounts."""
+    numbers = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "BE68539007547034", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    for number in numbers:
+        for after in ["", " for", " BIC ABCD", " 12", " KREDBEBB", " EUR 1000 2000 3000", ", AB"]:
+            text = f"IBAN {number}{after}"
+            assert [text[s:e] for k, s, e, _ in spans_of(text) if k == "iban"] == [number]
+    both = " ".join(numbers)
+    assert [both[s:e] for k, s, e, _ in spans_of(both) if k == "iban"] == numbers
+    assert [s for s in spans_of("IBAN BE68539007547034A BE69 5390 0754 7034") if s[0] == "iban"] == []
+
+
 def test_long_text_is_linear():
     assert spans_of("a." * 300_000 + "@" + "b" * 300_000 + " " + "1" * 300_000) == []
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from telemetra.llm import mixing, packing, pii, similar_texts
 from telemetra.llm import text_columns as t
 from telemetra.llm.on_tables import LANGUAGE_CONFIDENCE, with_language
-from telemetra.llm.work_tables import shard_count, written
+from telemetra.llm.work_tables import may_hold, shard_count, written
 from telemetra.tables import read_table
 
 
@@ -21,11 +21,28 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return with_language(docs).where(F.col("confidence") >= LANGUAGE_CONFIDENCE).select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each id and text, and one for each text among rows without an id.
+
+    Where the other columns differ, the row with the smallest values stays.  Only rows that may be
+    repeated are shuffled.
+    """
+    key = F.xxhash64("doc_id", "text")
+    repeated = docs.groupBy(key.alias("key")).count().where("count > 1").select("key")
+    possible = may_hold(repeated, "key")(key)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    one = docs.where(possible).groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("row"))
+    return docs.where(~possible).unionByName(one.select("doc_id", "text", "row.*"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, and those without an id."""
+    """The document with the smallest id of each group of near duplicates, and those without an id.
+
+    Of rows that are delivered several times, one stays.
+    """
     groups = similar_texts.similar_groups(docs.select("doc_id", "text"))
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without_repeated_rows(docs).join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

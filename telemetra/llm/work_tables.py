@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.settings import new_run_dir
@@ -25,18 +27,17 @@ def shard_count(df: DataFrame, per_split: int = 1) -> int:
     return max(1, df.rdd.getNumPartitions()) * per_split
 
 
-#: Bits of the filter in ``rows_of``; its size is fixed, however many keys there are.
+#: Bits of the filter in ``may_hold``; its size is fixed, however many keys there are.
 FILTER_BITS = 1 << 26
 
 
-def rows_of(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df`` whose ``name`` is among ``keys``, without shuffling most of the others.
+def may_hold(keys: DataFrame, name: str) -> Callable[[Column], Column]:
+    """Tells whether a value may be among the column ``name`` of ``keys``; false is certain.
 
-    A bitmap of hashed keys drops rows before the exact join.  With very many keys it drops fewer.
+    A bitmap of hashed keys decides.  With very many keys it is true more often.
     """
-    keys = keys.select(name).distinct()
-    place = F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
-    parts = keys.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part"))
+    place = lambda value: F.pmod(F.xxhash64(value), F.lit(FILTER_BITS)) + 1
+    parts = keys.select(place(F.col(name)).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator():
         own = np.frombuffer(row.bits, np.uint8)
@@ -47,4 +48,10 @@ def rows_of(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
         at = places.to_numpy() - 1
         return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
 
-    return df.where(possible(place)).join(keys, name, "left_semi")
+    return lambda value: possible(place(value))
+
+
+def rows_of(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose ``name`` is among ``keys``, without shuffling most of the others."""
+    keys = keys.select(name).distinct()
+    return df.where(may_hold(keys, name)(F.col(name))).join(keys, name, "left_semi")

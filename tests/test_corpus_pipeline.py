@@ -1,0 +1,20 @@
+"""Rows that are delivered several times.  The texts are made up."""
+
+import corpus_pipeline
+
+
+def test_one_row_of_repeated_documents(spark):
+    long = " ".join(f"word{i}" for i in range(80))
+    rows = [
+        (1, "one text", "b"), (1, "one text", "a"), (1, "one text", "a"), (1, "another version", "a"),
+        (2, long, "a"), (2, long, "a"), (3, long, "a"),
+        (None, "no id", "a"), (None, "no id", "a"), (None, "no id either", "a"), (None, None, "a"), (None, None, "a"),
+        (4, None, "a"), (5, "alone", None),
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.one_of_each_group(spark, df, "").collect()
+    want = [
+        (1, "one text", "a"), (1, "another version", "a"), (2, long, "a"), (None, "no id", "a"),
+        (None, "no id either", "a"), (None, None, "a"), (4, None, "a"), (5, "alone", None),
+    ]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))

@@ -5,6 +5,9 @@ strings have equal anchors, so only anchors that two or more documents hold matt
 surroundings are dealt out by anchor; each shard writes them into one text in which an anchor is a
 single symbol, sorts the suffixes by induction and reads off the common prefixes which strings are
 repeated and the smallest document that holds them.
+
+What equal texts close together in the input tell about each other is settled before anything is dealt
+out.  A shard gets few of the copies of a passage then, however many there are.
 """
 
 from __future__ import annotations
@@ -59,6 +62,18 @@ def anchors(texts: b.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, hashes[at], owner[at]
 
 
+def _framed(batch: pa.RecordBatch, columns: tuple[str, ...]) -> pa.RecordBatch:
+    """A batch of ``dealt`` with all of these columns, null where it has none."""
+    have = dict(zip(batch.schema.names, batch.columns))
+    values = [have.get(c, pa.nulls(len(batch), pa.binary())) for c in columns]
+    return pa.RecordBatch.from_arrays([have["shard"], *values], ["shard", *columns])
+
+
+def _spread(ids: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Keys that deal settled rows out evenly."""
+    return b.mix(b.mix(ids.view(np.uint64)) ^ other.astype(np.uint64))
+
+
 def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
     """``id`` and ``anchor`` of each anchor that documents with different ids hold."""
 
@@ -67,28 +82,59 @@ def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
             ids = batch["id"].to_numpy()
             for texts in b.chunks(batch["text"]):
                 _, found, owner = anchors(texts)
-                order = np.lexsort((found, owner))
-                found, owner = found[order], owner[order]
+                if not len(found):
+                    continue
+                own = ids[texts.first + owner]
+                order = np.lexsort((own, found))
+                found, own = found[order], own[order]
                 new = np.ones(len(found), bool)
-                new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
-                if len(found):
-                    yield b.dealt(found[new], shards, id=ids[texts.first + owner[new]])
+                new[1:] = (found[1:] != found[:-1]) | (own[1:] != own[:-1])
+                found, own = found[new], own[new]
+                # The smallest and largest id of an anchor speak for those between, which share it.
+                outer = np.ones(len(found), bool)
+                outer[1:-1] = (found[1:-1] != found[:-2]) | (found[1:-1] != found[2:])
+                yield _framed(b.dealt(found[outer], shards, id=own[outer]), names)
+                if not outer.all():
+                    found, own = found[~outer], own[~outer]
+                    yield _framed(b.dealt(_spread(own, found), shards, id=own, anchor=found), names)
 
     def shared(table: pa.Table) -> pa.Table:
+        settled, table = table.filter(table["anchor"].is_valid()), table.filter(table["anchor"].is_null())
         key, ids = b.gathered(table, "key", np.int64), b.gathered(table, "id", np.int64)
         order = np.argsort(key, kind="stable")
         key, ids = key[order], ids[order]
         begin = np.flatnonzero(np.diff(key, prepend=~key[:1]))
         size = np.diff(begin, append=len(key))
         several = np.repeat(np.minimum.reduceat(ids, begin) < np.maximum.reduceat(ids, begin), size)
-        return pa.table({"id": ids[several], "anchor": key[several]})
+        ids = np.concatenate([ids[several], b.gathered(settled, "id", np.int64)])
+        return pa.table({"id": ids, "anchor": np.concatenate([key[several], b.gathered(settled, "anchor", np.int64)])})
 
-    dealt = rows.select("id", "text").mapInArrow(send, "shard int, key binary, id binary")
+    names = ("key", "id", "anchor")
+    dealt = rows.select("id", "text").mapInArrow(send, "shard int, " + ", ".join(f"{c} binary" for c in names))
     return b.by_shard(dealt, shared, "id long, anchor long")
 
 
+def _equal(key: np.ndarray, ids: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each surrounding, the same for equal ones, and where each number has its smallest id."""
+    packed = np.column_stack([key.view(np.uint8).reshape(-1, 8), n_left, n_right, sides])
+    wide = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+    mark = np.zeros(len(key), np.uint64)
+    for column in wide.T:
+        mark = b.mix(mark ^ column) + np.uint64(1)
+    order = np.lexsort((ids, mark))
+    new = np.ones(len(key), bool)
+    new[1:] = (packed[order[1:]] != packed[order[:-1]]).any(axis=1)
+    which = np.empty(len(key), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return which, order[new]
+
+
 def _surroundings(rows: DataFrame, shards: int) -> DataFrame:
-    """The bytes on both sides of each of a document's anchors in the array ``anchors``."""
+    """The bytes on both sides of each of a document's anchors in the array ``anchors``.
+
+    Where a document with a smaller id nearby has equal ones, all passages around the anchor are
+    repeated: such rows have their ``start`` and ``end`` instead.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,13 +153,22 @@ def _surroundings(rows: DataFrame, shards: int) -> DataFrame:
                     if len(part):
                         left = padded[at[part, None] + side] * (side >= SIDE - n_left[part, None])
                         right = padded[at[part, None] + SIDE + ANCHOR + side] * (side < n_right[part, None])
-                        yield b.dealt(
-                            found[part], shards, id=ids[texts.first + owner[part]],
-                            at=(at - begin)[part].astype(np.int32), n_left=n_left[part].astype(np.uint8),
-                            n_right=n_right[part].astype(np.uint8), sides=np.concatenate([left, right], axis=1),
-                        )
-
-    kinds = ", ".join(f"{c} binary" for c in ("key", "id", "at", "n_left", "n_right", "sides"))
+                        key, own, place = found[part], ids[texts.first + owner[part]], (at - begin)[part]
+                        before, after = n_left[part].astype(np.uint8), n_right[part].astype(np.uint8)
+                        sides = np.concatenate([left, right], axis=1)
+                        which, least = _equal(key, own, before, after, sides)
+                        again = own > own[least][which]
+                        yield _framed(b.dealt(
+                            key[~again], shards, id=own[~again], at=place[~again].astype(np.int32),
+                            n_left=before[~again], n_right=after[~again], sides=sides[~again],
+                        ), names)
+                        if again.any():
+                            own, place = own[again], place[again]
+                            start, end = place - before[again], place + ANCHOR + after[again]
+                            yield _framed(b.dealt(_spread(own, place), shards, id=own, start=start, end=end), names)
+
+    names = ("key", "id", "at", "n_left", "n_right", "sides", "start", "end")
+    kinds = ", ".join(f"{c} binary" for c in names)
     return rows.select("id", "text", "anchors").mapInArrow(send, f"shard int, {kinds}")
 
 
@@ -124,18 +179,7 @@ def earliest_holder(key: np.ndarray, ids: np.ndarray, n_left: np.ndarray, n_righ
     """
     none = np.iinfo(np.int64).max
     # Equal surroundings are written once, for the smallest id.
-    packed = np.column_stack([key.view(np.uint8).reshape(-1, 8), n_left, n_right, sides])
-    wide = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
-    mark = np.zeros(len(key), np.uint64)
-    for column in wide.T:
-        mark = b.mix(mark ^ column) + np.uint64(1)
-    order = np.lexsort((ids, mark))
-    new = np.ones(len(key), bool)
-    new[1:] = (packed[order[1:]] != packed[order[:-1]]).any(axis=1)
-    kept = order[new]
-    which = np.empty(len(key), np.int64)
-    which[order] = np.cumsum(new) - 1
-
+    which, kept = _equal(key, ids, n_left, n_right, sides)
     _, name = np.unique(key[kept], return_inverse=True)
     symbols = np.concatenate(
         [sides[kept, :SIDE] + np.int64(_BYTES), name[:, None] + 256 + _BYTES, sides[kept, SIDE:] + np.int64(_BYTES),
@@ -169,6 +213,10 @@ def repeated_spans(rows: DataFrame, shards: int) -> DataFrame:
     """
 
     def find(table: pa.Table) -> pa.Table:
+        settled, table = table.filter(table["start"].is_valid()), table.filter(table["start"].is_null())
+        known = pa.table({c: b.gathered(settled, c, np.int64) for c in ("id", "start", "end")})
+        if not len(table):
+            return known
         key, ids, at = (b.gathered(table, c, t) for c, t in (("key", np.uint64), ("id", np.int64), ("at", np.int32)))
         n_left, n_right = b.gathered(table, "n_left", np.uint8), b.gathered(table, "n_right", np.uint8)
         sides = np.frombuffer(b"".join(table["sides"].to_pylist()), np.uint8).reshape(-1, 2 * SIDE)
@@ -178,7 +226,7 @@ def repeated_spans(rows: DataFrame, shards: int) -> DataFrame:
         row, first = np.nonzero(edge == 1)
         last = np.nonzero(edge == -1)[1] - 1
         begin = at[row].astype(np.int64) - SIDE
-        return pa.table({"id": ids[row], "start": begin + first, "end": begin + last + PASSAGE})
+        return pa.concat_tables([known, pa.table({"id": ids[row], "start": begin + first, "end": begin + last + PASSAGE})])
 
     return b.by_shard(_surroundings(rows, shards), find, "id long, start long, end long")
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from telemetra.llm import repeated_passages
 
@@ -42,6 +43,20 @@ def test_equals_brute_force(spark, seed):
     assert len(got) == len(rows) and {tuple(r) for r in got} == brute(rows)
 
 
+def test_copies_do_not_gather_in_one_shard(spark):
+    """Of many copies close together, a shard gets the surroundings of one."""
+    rng = random.Random(0)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(400))
+    df = spark.createDataFrame([(i, text) for i in range(500)], "id long, text string").coalesce(1)
+    shared = repeated_passages.shared_anchors(df, 4)
+    assert shared.groupBy("anchor").count().where("count != 500").count() == 0
+    own = [r.anchor for r in shared.where("id = 0").collect()]
+    sent = repeated_passages._surroundings(df.withColumn("anchors", F.array(*map(F.lit, own)).cast("array<long>")), 4).collect()
+    assert own and sum(len(r.at) // 4 for r in sent if r.at) <= 4 * len(own)
+    got = repeated_passages.without_repeats(df, key="id").collect()
+    assert {(r.id > 0, r.n_removed) for r in got} == {(False, 0), (True, 400)}
+
+
 def test_keys_and_empty_table(spark):
     long = "a passage that is well over fifty bytes long, as it must be here"
     df = spark.createDataFrame([(1, long), (None, long), (2, long), (2, long), (3, long), (3, "other")], "doc_id long, text string")

@@ -1,8 +1,9 @@
 """Edge gateway log files (SQLite ``raw_logs`` tables) read straight from a folder.
 
-Each ``*.sqlite`` file directly in the folder (not in subfolders) is one input
-partition, read by one task with Python's built-in sqlite3 module; the folder
-must be visible to every executor (a shared mount).  Optional time bounds are
+Each ``*.sqlite`` file directly in the folder (not in subfolders) is read with
+Python's built-in sqlite3 module, large ones by several tasks that take a range
+of row ids each; the folder must be visible to the driver and every executor (a
+shared mount).  Optional time bounds are
 applied inside each file's query as a text prefilter widened by the largest
 zone offset, and exactly on the parsed instant afterwards.
 """
@@ -25,6 +26,8 @@ RAW_SCHEMA = (
     "process string, device_type string, metric string, payload string"
 )
 _SLACK = dt.timedelta(hours=15)
+#: A task reads about this much of a file.
+PART_BYTES = 64 << 20
 
 
 def _edge_sqlite_source():
@@ -32,19 +35,39 @@ def _edge_sqlite_source():
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
     class FilePartition(InputPartition):
-        def __init__(self, path: str):
+        """Rows of a file with ids from ``first`` to before ``end``; None leaves a side open."""
+
+        def __init__(self, path: str, first: int | None, end: int | None):
             super().__init__(path)
-            self.path = path
+            self.path, self.first, self.end = path, first, end
 
     class Reader(DataSourceReader):
         def __init__(self, options):
             self.folder = options["path"]
             self.lower = options.get("received_from")
             self.upper = options.get("received_before")
+            self.part_bytes = int(options["part_bytes"])
 
         def partitions(self):
             files = sorted(glob.glob(os.path.join(self.folder, "*.sqlite")))
-            return [FilePartition(f) for f in files if os.path.isfile(f)]
+            return [FilePartition(f, *ids) for f in files if os.path.isfile(f) for ids in self.id_ranges(f)]
+
+        def id_ranges(self, path):
+            """Ranges that cover all ids, also of rows that are added before the file is read."""
+            import sqlite3
+
+            parts = -(-os.path.getsize(path) // self.part_bytes)
+            if parts <= 1:
+                return [(None, None)]
+            con = sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+            try:
+                low, high = con.execute("SELECT (SELECT min(rowid) FROM raw_logs), (SELECT max(rowid) FROM raw_logs)").fetchone()
+            finally:
+                con.close()
+            if low is None:
+                return [(None, None)]
+            inner = sorted({low + (high + 1 - low) * k // parts for k in range(1, parts)} - {low})
+            return list(zip([None, *inner], [*inner, None]))
 
         def read(self, partition):
             import sqlite3
@@ -52,6 +75,12 @@ def _edge_sqlite_source():
             sql = ("SELECT id, received_at, topic, tenant_id, line_id, process, device_type, metric, payload "
                    "FROM raw_logs")
             where, args = [], []
+            if partition.first is not None:
+                where.append("rowid >= ?")
+                args.append(partition.first)
+            if partition.end is not None:
+                where.append("rowid < ?")
+                args.append(partition.end)
             if self.lower:
                 where.append("received_at >= ?")
                 args.append(self.lower)
@@ -96,12 +125,12 @@ def _bound(value, shift: dt.timedelta) -> str:
     return (inst + shift).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def scan_sqlite_logs(spark: SparkSession, folder: str, start=None, cutoff=None) -> DataFrame:
+def scan_sqlite_logs(spark: SparkSession, folder: str, start=None, cutoff=None, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every row of every edge log file in ``folder``, as ``scan_edge_logs`` returns it."""
     from telemetra.sources.edge_logs import restrict_range
 
     spark.dataSource.register(_edge_sqlite_source())
-    reader = spark.read.format(FORMAT).option("path", local_path(folder))
+    reader = spark.read.format(FORMAT).option("path", local_path(folder)).option("part_bytes", part_bytes)
     if start is not None:
         reader = reader.option("received_from", _bound(start, -_SLACK))
     if cutoff is not None:

@@ -40,6 +40,13 @@ def test_reads_every_file(spark, tmp_path):
     assert by[("F01_g1_sensor.scale.raw.sqlite", 3)]["line_id"] is None
 
 
+def test_large_files_are_read_in_parts(spark, tmp_path):
+    folder = make_folder(tmp_path)
+    whole, parts = scan_sqlite_logs(spark, folder), scan_sqlite_logs(spark, folder, part_bytes=4096)
+    assert parts.rdd.getNumPartitions() > whole.rdd.getNumPartitions() == 2
+    assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_bounds_compare_instants(spark, tmp_path):
     folder = make_folder(tmp_path)
     rows = scan_sqlite_logs(spark, folder, start="2026-03-02T10:00:00Z", cutoff="2026-03-02T10:00:00.5Z").collect()

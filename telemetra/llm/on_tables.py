@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import class_model, factorisation_machine, language, mixing, packing, pii, quality_rules, repeated_passages, similar_texts, vector_search
+from telemetra.llm import class_model, exact_copies, factorisation_machine, fill_in_middle, language, mixing, packing, pii, quality_rules, repeated_passages, similar_texts, vector_search
 from telemetra.llm import text_columns as t
 from telemetra.llm.work_tables import shard_count, written
 from telemetra.tables import read_table
@@ -127,3 +127,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     machine = factorisation_machine.learned(labelled, F.xxhash64("doc_id").cast("double"))
     scored = factorisation_machine.scored(docs, machine)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def fill_in_middle_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where it is cut for filling gaps, and hashes of the new text and of the text rebuilt from it."""
+    made = fill_in_middle.rearranged(read_table(spark, folder, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    hashes = F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the copy that stays of all documents with the same text, white space aside."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"))

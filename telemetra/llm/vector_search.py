@@ -27,7 +27,7 @@ def whole_components(vector: Column) -> Column:
     return F.when(ok, F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE)))
 
 
-def _matrix(rows: pd.Series, width: int) -> np.ndarray:
+def matrix(rows: pd.Series, width: int) -> np.ndarray:
     """Rows padded with zeros; exact in 64-bit floats as long as no sum of products reaches 2^53."""
     out = np.zeros((len(rows), width))
     for i, row in enumerate(rows):
@@ -35,7 +35,7 @@ def _matrix(rows: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Inner products as whole numbers, clipped to 64 bits."""
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
         return (a @ b.T).astype(np.int64)
@@ -48,7 +48,7 @@ def best_in_shard(queries: pd.DataFrame, rows: pd.DataFrame, k: int, block_rows:
     """The k best rows of a shard for each query, ties to the smaller id; a query skips its own id."""
     width = max(max(map(len, queries["v"])), max(map(len, rows["v"])))
     rows = rows.sort_values("id", ignore_index=True)
-    ids, index, asked = rows["id"].to_numpy(), _matrix(rows["v"], width), _matrix(queries["v"], width)
+    ids, index, asked = rows["id"].to_numpy(), matrix(rows["v"], width), matrix(queries["v"], width)
     names = queries["id"].to_numpy()
     edges = np.arange(0, len(ids), block_rows)
     high, low = np.maximum.reduceat(index, edges), np.minimum.reduceat(index, edges)
@@ -70,7 +70,7 @@ def best_in_shard(queries: pd.DataFrame, rows: pd.DataFrame, k: int, block_rows:
         for own in np.split(active[by_block], np.flatnonzero(np.diff(wanted[by_block])) + 1):
             start = edges[order[own[0], step]]
             block = slice(start, start + block_rows)
-            scores = _products(asked[own], index[block])
+            scores = products(asked[own], index[block])
             found = np.broadcast_to(ids[block], scores.shape)
             other = found != names[own][:, None]
             all_ids = np.concatenate([top_ids[own], np.where(other, found, np.iinfo(np.int64).max)], axis=1)

@@ -33,7 +33,8 @@ def named(rows: DataFrame, value: list[str], parts: int) -> DataFrame:
     value are spread over ``parts`` tasks.
     """
     others = [c for c in rows.columns if c not in value]
-    own = lambda columns: F.pmod(F.xxhash64(*columns), F.lit(parts))
+    # Never null, so that the join adds no filters and both of its sides read the same shuffle.
+    own = lambda columns: F.coalesce(F.pmod(F.xxhash64(*columns), F.lit(parts)), F.lit(0))
     dealt = rows.withColumns({"bucket": own(value), "part": own(others)})
     here = Window.partitionBy("bucket", "part")
     dealt = dealt.withColumn("nth", F.row_number().over(here.orderBy(*value, *others)))

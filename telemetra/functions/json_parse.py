@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 
 def with_parsed_json(df: DataFrame, text: Column, schema: str, options: dict, name: str) -> DataFrame:
-    """``df`` with one more struct column ``name``: ``from_json(text, schema, options)``."""
-    parsed = F.struct(F.from_json(text, schema, options).alias(name))
+    """``df`` with the struct ``name``, which is ``from_json(text, schema, options)``, and a boolean.
+
+    The boolean ``<name>_broken`` tells that the text is not one whole JSON value.
+    """
+    parsed = F.struct(F.from_json(text, schema, options).alias(name), not_one_json_value(text).alias(f"{name}_broken"))
     return df.select("*", F.inline(F.array(parsed)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.frames import decode_frame, frame_bytes
 from telemetra.functions.identity import source_id
-from telemetra.functions.json_parse import not_one_json_value, with_parsed_json
+from telemetra.functions.json_parse import with_parsed_json
 from telemetra.functions.times import parse_instant
 from telemetra.schemas import CANONICAL_COLUMNS, ROUTING_FIELDS
 from telemetra.settings import DEFAULT_VALUE_PATH, ensure_parser_settings
@@ -40,9 +40,9 @@ _UPLINK_FIELDS = ("eventTime", "time", "deviceInfo", "fCnt", "data")
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _not_json(text: Column, parsed: Column) -> Column:
+def _not_json(text: Column, parsed: str) -> Column:
     """True when the text is not JSON at all (a valid non-object value is not an error)."""
-    return (parsed[_CORRUPT].isNotNull() & F.try_parse_json(text).isNull()) | not_one_json_value(text)
+    return (F.col(parsed)[_CORRUPT].isNotNull() & F.try_parse_json(text).isNull()) | F.col(f"{parsed}_broken")
 
 
 def parse_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
@@ -61,7 +61,7 @@ def parse_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
     df = df.withColumn("_edge_time", parse_instant(received))
     df = df.withColumn("_failed", (
         v.isNull()
-        | _not_json(v, F.col("_env"))
+        | _not_json(v, "_env")
         | (received.isNotNull() & (received != "") & F.col("_edge_time").isNull())
     ))
     ok = ~F.col("_failed")
@@ -69,7 +69,7 @@ def parse_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
     for name in ROUTING_FIELDS + ("payload",):
         cols[name] = F.when(ok, F.col(f"_env.{name}"))
     cols["parse_error"] = F.when(F.col("_failed"), F.lit(PARSE_FAILED))
-    return _finish(df, cols, ("_env", "_edge_time", "_failed"))
+    return _finish(df, cols, ("_env", "_env_broken", "_edge_time", "_failed"))
 
 
 def _finish(df: DataFrame, cols: dict[str, Column], scratch: tuple[str, ...]) -> DataFrame:
@@ -119,7 +119,7 @@ def parse_uplink(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) ->
     df = df.withColumn("_dev_time", parse_instant(F.col("_dev_text")))
     already = F.col("parse_error").isNotNull()
     df = df.withColumn("_fail_here", ~already & (
-        (payload.isNotNull() & _not_json(payload, F.col("_up")))
+        (payload.isNotNull() & _not_json(payload, "_up"))
         | (F.col("_dev_text").isNotNull() & F.col("_dev_time").isNull())
     ))
     ok = ~already & ~F.col("_fail_here")
@@ -147,7 +147,7 @@ def parse_uplink(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) ->
         "value_num": F.when(ok, value_num),
         "parse_error": F.when(already | F.col("_fail_here"), F.lit(PARSE_FAILED)),
     }
-    return _finish(df, cols, ("_up", "_dev_text", "_dev_time", "_fd", "_fail_here"))
+    return _finish(df, cols, ("_up", "_up_broken", "_dev_text", "_dev_time", "_fd", "_fail_here"))
 
 
 def decode_sensor_frames(df: DataFrame, data_col: str = "data") -> DataFrame:

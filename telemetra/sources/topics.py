@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.functions.json_parse import not_one_json_value, with_parsed_json
+from telemetra.functions.json_parse import with_parsed_json
 from telemetra.functions.times import parse_instant
 from telemetra.operators.parse import JSON_OPTIONS
 from telemetra.schemas import CANONICAL_FIELDS, KPI_FIELDS, MESSAGE_COLUMNS
@@ -86,7 +86,7 @@ def _typed(text: Column, kind: str) -> Column:
 def _read_json_topic(messages: DataFrame, topic: str, fields) -> tuple[DataFrame, DataFrame]:
     schema = ", ".join(f"`{js}` string" for _, js, _ in fields) + ", _corrupt string"
     d = with_parsed_json(messages.filter(F.col("topic") == topic), F.col("value"), schema, JSON_OPTIONS, "_e")
-    readable = F.col("_e").isNotNull() & F.col("_e._corrupt").isNull() & ~not_one_json_value(F.col("value"))
+    readable = F.col("_e").isNotNull() & F.col("_e._corrupt").isNull() & ~F.col("_e_broken")
     events = d.filter(readable).select(
         "topic", "partition", "offset", "key", "timestamp",
         *[_typed(F.col(f"_e.`{js}`"), kind).alias(name) for name, js, kind in fields],

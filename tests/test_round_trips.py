@@ -14,11 +14,11 @@ from telemetra.sources.topics import read_kpi_events, read_parsed_events
 def test_envelope_parses_back(spark, folder):
     logs = on_tables.scan_edge_logs(spark, folder)
     env = edge.build_envelope(logs).withColumn("topic", F.lit("sensor.env.raw"))
-    back = parse_envelope(env.withColumn("value", F.col("value")), "value")
+    back = parse_envelope(env.withColumnRenamed("payload", "sent"), "value")
     bad = back.filter(
         F.col("parse_error").isNotNull()
         | ~F.col("edge_ingest_time").eqNullSafe(F.col("received_at"))
-        | ~F.col("payload").eqNullSafe(F.col("payload"))
+        | ~F.col("payload").eqNullSafe(F.col("sent"))
     )
     assert bad.count() == 0
     sample = [json.loads(r["value"]) for r in env.limit(50).collect()]

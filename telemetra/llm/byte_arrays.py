@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 U64 = np.uint64
 #: Bytes of text worked on at once; a longer text is worked on alone.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -95,7 +95,7 @@ def _powers(step: int, size: int) -> np.ndarray:
 
 
 def powers(step: U64, size: int) -> np.ndarray:
-    return _powers(int(step), 1 << max(23, int(size).bit_length()))[:size]
+    return _powers(int(step), 1 << max(20, int(size).bit_length()))[:size]
 
 
 def range_sums(data: np.ndarray) -> np.ndarray:

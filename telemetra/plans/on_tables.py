@@ -37,6 +37,7 @@ from telemetra.operators.parse import (
 )
 from telemetra.operators.route import (
     ENV,
+    KPI,
     MACHINE,
     SCALE,
     env_rows,
@@ -365,6 +366,32 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return stored_rows(tables["quarantine"], read_parsed_events(bus)[1].select(*POSITION, "reason"))
 
 
+def ingest_serving_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the bus as a stream into new serving tables; return what the four tables hold."""
+    from telemetra.sources.topics import read_message_stream
+    from telemetra.streaming.ingest import run_ingest_stream
+
+    out = new_run_dir(spark, "ingest_stream")
+    run_ingest_stream(read_message_stream(spark, stream_path(folder, "bus_messages")), out, out)
+    return loaded_values(spark, folder, out)
+
+
+def loaded_values(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The value that each record of the bus has in the serving tables under ``out``."""
+    routed, kpis = route_events(_events(spark, folder)), _kpi_events(spark, folder)
+    stored = lambda table, like: stored_rows(runners.table_path(out, table), like)
+    tables = (
+        (ENV, stored(runners.ENV_TABLE, env_rows(routed)), "edge_ingest_time", F.lit(None).cast("double")),
+        (SCALE, stored(runners.SCALE_TABLE, scale_rows(routed)), "edge_ingest_time", F.col("weight")),
+        (MACHINE, stored(runners.MACHINE_TABLE, machine_rows(routed)), "edge_ingest_time", F.col("value")),
+        (KPI, stored(runners.KPI_TABLE, kpi_rows(kpis)), "snapshot_time", F.col("value_num")),
+    )
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(target).alias("target"), *POSITION, F.col(time).alias("recorded_at"), "tenant_id", "line_id", value.alias("value"))
+        for target, rows, time, value in tables
+    ])
+
+
 def kpi_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all KPI updates into a new table of latest values and return its rows."""
     bus = _bus(spark, folder)

@@ -2,7 +2,12 @@
 
 Rows carry their message position (topic, partition, offset) or another key,
 which makes loads idempotent: rows whose key is already in the table are left
-out, and only the days a batch touches are read to find them.
+out, and only the days a batch touches are read to find them.  Micro-batches of
+a stream are stored under their batch id instead, so that a repeated one
+replaces its own rows without reading the table.
+
+Each task writes few days: rows are rebalanced by day before they are written,
+where adaptive execution splits large days and puts small ones together.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.times import utc_date
 
-DAY = "day"
+DAY, BATCH = "day", "batch"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -48,7 +53,13 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], time_col: str) ->
         existing = stored.join(days, stored[DAY].eqNullSafe(days.touched), "left_semi").select(*key).distinct()
         cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(existing[k]) for k in key])
         rows = rows.join(existing, cond, "left_anti")
-    rows.write.mode("append").partitionBy(DAY).parquet(path)
+    rows.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(path)
+
+
+def store_batch(rows: DataFrame, path: str, batch_id: int, time_col: str) -> None:
+    """Store the rows of one micro-batch, in place of what an earlier try of the same batch stored."""
+    rows = with_day(rows, time_col).hint("rebalance", DAY).withColumn(BATCH, F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, BATCH).parquet(path)
 
 
 def stored_rows(path: str, like: DataFrame) -> DataFrame:
@@ -58,9 +69,8 @@ def stored_rows(path: str, like: DataFrame) -> DataFrame:
 
 def replace_days(rows: DataFrame, path: str, time_col: str) -> None:
     """Replace the day partitions present in ``rows``; other days stay as they are."""
-    with_day(rows, time_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        DAY
-    ).parquet(path)
+    rows = with_day(rows, time_col).hint("rebalance", DAY)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None,

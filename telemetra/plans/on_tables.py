@@ -478,20 +478,23 @@ def running_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tail_edge_logs(spark: SparkSession, folder: str, start=None) -> DataFrame:
-    from telemetra.streaming.jobs import edge_log_stream
+    """Follow the log files, which may grow, with the position reached in each as checkpoint."""
+    from telemetra.sources.growing_logs import follow_edge_logs
     from telemetra.streaming.runner import run_to_parquet
 
-    stream = edge_log_stream(spark, stream_path(folder, "edge_logs"), start=start or EPOCH_START)
+    stream = follow_edge_logs(spark, table_path(folder, "edge_logs"), start or EPOCH_START)
     return spark.read.parquet(run_to_parquet(stream, new_run_dir(spark, "tail_edge_logs")))
 
 
 def edge_realtime_publish(spark: SparkSession, folder: str, start=None) -> DataFrame:
+    """Publish the rows of growing log files to their topics and read the messages back."""
     import os
 
     from telemetra.sinks.messages import read_written
-    from telemetra.streaming.jobs import run_realtime_publish
+    from telemetra.sources.growing_logs import follow_edge_logs
+    from telemetra.streaming.jobs import publish_log_stream
 
     run = new_run_dir(spark, "edge_realtime_publish")
     target = os.path.join(run, "topics")
-    run_realtime_publish(spark, stream_path(folder, "edge_logs"), target, run, start or EPOCH_START)
+    publish_log_stream(follow_edge_logs(spark, table_path(folder, "edge_logs"), start or EPOCH_START), target, run)
     return read_written(spark, target).select("topic", "key", "value", "source_file", "id", "received_at")

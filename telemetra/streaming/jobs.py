@@ -129,7 +129,12 @@ def edge_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
 def run_realtime_publish(spark: SparkSession, folder: str, target: str, run_dir: str, start=EPOCH_START,
                          file_glob: str | None = None) -> None:
     """Publish edge rows newer than ``start`` to their topics, micro-batch by micro-batch."""
-    msgs = edge.to_messages(edge_log_stream(spark, folder, file_glob, start))
+    publish_log_stream(edge_log_stream(spark, folder, file_glob, start), target, run_dir)
+
+
+def publish_log_stream(logs: DataFrame, target: str, run_dir: str) -> None:
+    """Publish every row of a stream of edge logs to its topic; a repeated micro-batch replaces its messages."""
+    msgs = edge.to_messages(logs)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_messages(batch, target, batch_id, drop_unrouted=False)

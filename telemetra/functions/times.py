@@ -10,16 +10,23 @@ ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{
 # The same, also accepting a compact +hhmm offset (edge log files).
 ISO_INSTANT_LENIENT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
 
+# Date, T or a space, and a time with seconds, but no zone.
+ZONELESS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+
 MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_instant(text: Column, lenient: bool = False) -> Column:
+def parse_instant(text: Column, lenient: bool = False, zoneless: bool = False) -> Column:
     """Timestamp of an ISO-8601 instant text, truncated to microseconds; null if not one.
 
-    Zoneless and date-only texts are rejected even though a plain cast would accept them.
+    Zoneless and date-only texts are rejected even though a plain cast would accept them.  With
+    ``zoneless``, a date and time without a zone is read as UTC.
     """
     pattern = ISO_INSTANT_LENIENT if lenient else ISO_INSTANT
-    return F.when(text.rlike(pattern), text.try_cast("timestamp"))
+    instant = F.when(text.rlike(pattern), text.try_cast("timestamp"))
+    if zoneless:
+        instant = instant.when(text.rlike(ZONELESS), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return instant
 
 
 def truncate_millis(ts: Column) -> Column:

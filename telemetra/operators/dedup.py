@@ -63,6 +63,19 @@ def dedup_ttl(
     return dedup_ttl_fold(d, list(key), order, ttl_ms, columns)
 
 
+def dedup_ttl_in_parallel(df: DataFrame, key: Sequence[str] = DEDUP_KEY, time_col: str = "edge_ingest_time",
+                          order: Sequence[str] = RAW_ARRIVAL, ttl_ms: int = DEDUP_TTL_MS,
+                          chunk_ms: int = ARRIVAL_CHUNK_MS) -> DataFrame:
+    """``dedup_ttl`` with every key, however small, decided by the form meant for very large keys."""
+    from telemetra.operators.dedup_hot import dedup_large_keys
+
+    state_root(df.sparkSession)
+    d = df.withColumn("_t", F.unix_millis(F.col(time_col))).checkpoint(eager=True)
+    whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in (*key, "_t")])
+    decided = dedup_large_keys(d.where(whole), key, order, ttl_ms, chunk_ms)
+    return decided.select(*df.columns, "kept").unionByName(d.where(~whole).drop("_t").withColumn("kept", F.lit(True)))
+
+
 def _split_hot(d: DataFrame, key: list[str], order: list[str], ttl_ms: int, hot_keys: list[tuple],
                chunk_ms: int, columns: list[str]) -> DataFrame:
     """Route the listed keys to the parallel form and the rest to the fold."""

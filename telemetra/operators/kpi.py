@@ -68,14 +68,17 @@ def drop_late(
     grace_ms: int = KPI_GRACE_MS,
     order: Sequence[str] = BUS_ARRIVAL,
     chunk_ms: int = ARRIVAL_CHUNK_MS,
+    clock: Sequence[str] = KPI_GROUP,
 ) -> DataFrame:
     """Add stream_time and kept: a row is dropped once window_end + grace <= stream_time.
 
     Stream time at a row is the largest record_time of its KPI type, tenant and
     line up to and including the row in arrival order; dropped rows advance it too.
+    ``clock`` names the columns of rows that share a stream time; with none, all rows do,
+    as under one watermark.
     """
     d = running_in_arrival_order(
-        windowed, KPI_GROUP, order, arrival_chunk(order[0], chunk_ms),
+        windowed, clock, order, arrival_chunk(order[0], chunk_ms),
         {"stream_time": ("max", F.col("record_time"))}, materialize=True,
     )
     late = F.unix_micros("window_end") + F.lit(grace_ms * 1000) <= F.unix_micros("stream_time")
@@ -86,14 +89,15 @@ def _in_range(value: Column, lo: float, hi: float) -> Column:
     return (value >= F.lit(lo)) & (value <= F.lit(hi))
 
 
-def _window_measures(lo: float, hi: float) -> list[Column]:
-    v = F.col("value_num")
+def window_measures(lo: float = YIELD_LO, hi: float = YIELD_HI, value: Column | None = None) -> list[Column]:
+    """What both KPIs need of a window's weighings (by default of ``value_num``); partial results add up."""
+    v = F.col("value_num") if value is None else value
     return [F.sum(v).alias("total"), F.count_if(_in_range(v, lo, hi)).alias("ok"), F.count(v).alias("n")]
 
 
 def window_aggregates(weighings: DataFrame, lo: float = YIELD_LO, hi: float = YIELD_HI) -> DataFrame:
     """One partial-then-final aggregate for both KPIs: total, ok and non-null counts per window."""
-    return weighings.groupBy(*WINDOW_GROUP).agg(*_window_measures(lo, hi))
+    return weighings.groupBy(*WINDOW_GROUP).agg(*window_measures(lo, hi))
 
 
 def closing_aggregates(weighings: DataFrame, grace: str, lo: float = YIELD_LO, hi: float = YIELD_HI) -> DataFrame:
@@ -103,11 +107,11 @@ def closing_aggregates(weighings: DataFrame, grace: str, lo: float = YIELD_LO, h
     """
     day = F.window("record_time", f"{KPI_WINDOW_MS} milliseconds")
     timed = weighings.withWatermark("record_time", grace)
-    agg = timed.groupBy(*KPI_GROUP, day.alias("window")).agg(*_window_measures(lo, hi))
+    agg = timed.groupBy(*KPI_GROUP, day.alias("window")).agg(*window_measures(lo, hi))
     return agg.select("*", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")).drop("window")
 
 
-def _kpi_value(kind: Column, total: Column, ok: Column, n: Column) -> Column:
+def kpi_value(kind: Column, total: Column, ok: Column, n: Column) -> Column:
     ratio = F.when(n > 0, ok.cast("double") / n.cast("double")).otherwise(F.lit(0.0))
     return F.when(kind == PRODUCTION, F.coalesce(total, F.lit(0.0))).otherwise(ratio)
 
@@ -117,13 +121,14 @@ def daily_kpis(weighings: DataFrame, lo: float = YIELD_LO, hi: float = YIELD_HI)
     return kpis_of(window_aggregates(weighings, lo, hi))
 
 
-def kpis_of(aggregates: DataFrame) -> DataFrame:
-    """KPI rows from the aggregates of each window."""
+def kpis_of(aggregates: DataFrame, *keep: str) -> DataFrame:
+    """KPI rows from the aggregates of each window, with the columns ``keep``."""
     return aggregates.select(
         "tenant_id", "line_id", "kpi_type",
         F.when(F.col("kpi_type") == PRODUCTION, F.lit(TOTAL_WEIGHT)).otherwise(F.lit(YIELD_RATIO)).alias("kpi_key"),
         "window_start", "window_end",
-        _kpi_value(F.col("kpi_type"), F.col("total"), F.col("ok"), F.col("n")).alias("value_num"),
+        kpi_value(F.col("kpi_type"), F.col("total"), F.col("ok"), F.col("n")).alias("value_num"),
+        *keep,
     )
 
 
@@ -140,7 +145,7 @@ def yield_kpi(weighings: DataFrame, lo: float = YIELD_LO, hi: float = YIELD_HI)
     return agg.select(
         "tenant_id", "line_id", "window_start", "window_end",
         F.col("ok"), (F.col("n") - F.col("ok")).alias("no"),
-        _kpi_value(F.lit(YIELD), F.col("total"), F.col("ok"), F.col("n")).alias("yield_ratio"),
+        kpi_value(F.lit(YIELD), F.col("total"), F.col("ok"), F.col("n")).alias("yield_ratio"),
     )
 
 
@@ -186,5 +191,25 @@ def running_kpis(
         },
         materialize=True,
     )
-    value = _kpi_value(F.col("kpi_type"), F.col("_run_total"), F.col("_run_ok"), F.col("_run_n"))
+    value = kpi_value(F.col("kpi_type"), F.col("_run_total"), F.col("_run_ok"), F.col("_run_n"))
     return d.withColumn("value_num_running", value).drop("_run_total", "_run_ok", "_run_n", "_weight")
+
+
+def watermark_effect(windowed: DataFrame, grace_ms: int = KPI_GRACE_MS, order: Sequence[str] = BUS_ARRIVAL) -> DataFrame:
+    """Per window: the weighings, KPI value and counts under exact closing and under one watermark for all.
+
+    The exact side closes a window by the stream time of its own KPI type, tenant and line.  The other
+    replays the weighings in arrival order under a single watermark, which a busy line can advance for
+    all others.  A side that keeps no weighing has no value.
+    """
+    sides = {"batch": KPI_GROUP, "stream": ()}
+    for side, clock in sides.items():
+        windowed = drop_late(windowed, grace_ms, order, clock=clock).withColumnRenamed("kept", side).drop("stream_time")
+    kept = lambda side: F.count_if(side).alias(f"{side}_kept")
+    sums = lambda side: F.struct(*window_measures(value=F.when(F.col(side), F.col("value_num")))).alias(side)
+    agg = windowed.groupBy(*KPI_GROUP, "window_start").agg(F.count("*").alias("weighings"), *map(kept, sides), *map(sums, sides))
+    value = lambda s: F.when(F.col(f"{s}_kept") > 0, kpi_value(F.col("kpi_type"), F.col(f"{s}.total"), F.col(f"{s}.ok"), F.col(f"{s}.n")))
+    return agg.select(
+        "tenant_id", "line_id", "kpi_type", "window_start", "weighings", "batch_kept", "stream_kept",
+        (F.col("stream_kept") - F.col("batch_kept")).alias("extra"), *[value(s).alias(f"{s}_value") for s in sides],
+    )

@@ -45,20 +45,20 @@ def _not_json(text: Column, parsed: str) -> Column:
     return (F.col(parsed)[_CORRUPT].isNotNull() & F.try_parse_json(text).isNull()) | F.col(f"{parsed}_broken")
 
 
-def parse_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_envelope(raw: DataFrame, value_col: str = "value", zoneless: bool = False) -> DataFrame:
     """Add edge_ingest_time, the five routing fields, payload and parse_error.
 
     parse_error is PARSE_FAILED for a null value, text that is not JSON, or a
     non-empty received_at that is not an ISO instant with seconds and a zone; the
     other added columns are then null.  An empty value or a JSON value that is not
-    an object gives nulls and no error.
+    an object gives nulls and no error.  With ``zoneless``, a time without a zone is UTC.
     """
     ensure_parser_settings(raw.sparkSession)
     v = F.col(value_col)
     df = with_parsed_json(raw, v, ENVELOPE_SCHEMA, JSON_OPTIONS, "_env")
     received = F.col("_env.received_at")
     # Each intermediate is its own column so the optimizer evaluates it once per row.
-    df = df.withColumn("_edge_time", parse_instant(received))
+    df = df.withColumn("_edge_time", parse_instant(received, zoneless=zoneless))
     df = df.withColumn("_failed", (
         v.isNull()
         | _not_json(v, "_env")
@@ -85,7 +85,7 @@ def _split_path(path: str) -> tuple[str, str]:
     return head, ("$." + rest) if rest else "$"
 
 
-def parse_uplink(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) -> DataFrame:
+def parse_uplink(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH, zoneless: bool = False) -> DataFrame:
     """Add event_time, dev_eui, device_name, f_cnt, data and the seeded value_num.
 
     Works on the ``payload`` and ``parse_error`` columns of parse_envelope.  A
@@ -116,7 +116,7 @@ def parse_uplink(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) ->
         ),
         "_fd": F.try_variant_get(F.col("_up.fCnt"), "$", "double"),
     })
-    df = df.withColumn("_dev_time", parse_instant(F.col("_dev_text")))
+    df = df.withColumn("_dev_time", parse_instant(F.col("_dev_text"), zoneless=zoneless))
     already = F.col("parse_error").isNotNull()
     df = df.withColumn("_fail_here", ~already & (
         (payload.isNotNull() & _not_json(payload, "_up"))
@@ -190,9 +190,9 @@ def parse_raw_records(raw: DataFrame, value_path: str | None = DEFAULT_VALUE_PAT
     return classify(parse_records_after_envelope(df, value_path))
 
 
-def parse_records_after_envelope(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH) -> DataFrame:
+def parse_records_after_envelope(df: DataFrame, value_path: str | None = DEFAULT_VALUE_PATH, zoneless: bool = False) -> DataFrame:
     """The steps after the envelope, for rows whose envelope columns are already known."""
-    return select_metric_value(decode_sensor_frames(parse_uplink(df, value_path)))
+    return select_metric_value(decode_sensor_frames(parse_uplink(df, value_path, zoneless)))
 
 
 def canonical_columns() -> list[Column]:

@@ -55,7 +55,7 @@ def running_in_arrival_order(
     # One non-null text names the group (nulls included, unambiguously), so the
     # window, the chunk totals and the join back all key on (_g, _chunk): the rows
     # are shuffled once and only the small carry table moves again.
-    d = df.withColumns({"_chunk": chunk, "_g": F.to_json(F.struct(*[F.col(c) for c in group]))})
+    d = df.withColumns({"_chunk": chunk, "_g": F.to_json(F.struct(*[F.col(c) for c in group])) if group else F.lit("")})
     for name, (_, value) in specs.items():
         d = d.withColumn(f"_v_{name}", value)
     upto = 0 if inclusive else -1

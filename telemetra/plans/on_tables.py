@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.encode import canonical_json, dead_letter_json, kpi_json
 from telemetra.functions.identity import kpi_message_key
 from telemetra.operators import reports, series
-from telemetra.operators.dedup import RAW_ARRIVAL, dedup_ttl
+from telemetra.operators.dedup import DEDUP_KEY, RAW_ARRIVAL, dedup_ttl_in_parallel
 from telemetra.operators.kpi import (
     assign_event_time,
     daily_kpis,
@@ -25,6 +25,7 @@ from telemetra.operators.kpi import (
     running_kpis,
     select_weighings,
     tumbling_window,
+    watermark_effect,
     yield_kpi,
 )
 from telemetra.operators.parse import (
@@ -46,7 +47,7 @@ from telemetra.operators.route import (
     route_events,
     scale_rows,
 )
-from telemetra.plans import edge_follow, edge_jobs, kpi_job, parser_job, runners
+from telemetra.plans import edge_follow, edge_jobs, kpi_job, kpi_revisions, parser_job, replay, runners
 from telemetra.schemas import SHARED_SERVING_COLUMNS
 from telemetra.settings import EPOCH_START, PARSED_TOPIC, RAW_TOPICS, new_run_dir
 from telemetra.sinks.tables import append_new, stored_rows
@@ -225,6 +226,19 @@ def dedup_ttl_table(spark: SparkSession, folder: str) -> DataFrame:
     return _dedup_decisions(spark, folder).select(*POSITION, "kept")
 
 
+def dedup_hot_key_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Dedup decisions with every key taken for a very large one, to compare with ``dedup_ttl_table``."""
+    parsed = parse_uplink(parse_envelope(_raw(spark, folder))).where("parse_error IS NULL")
+    return dedup_ttl_in_parallel(parsed.select(*RAW_ARRIVAL, *DEDUP_KEY, "edge_ingest_time")).select(*POSITION, "kept")
+
+
+def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish readings that failed only for want of a zone; return what became of every failed record."""
+    outcomes = runners.reliable(replay.replayed(_raw(spark, folder)))
+    replay.publish_recovered(outcomes, new_run_dir(spark, "replay"))
+    return outcomes.drop("key")
+
+
 def dedup_audit_by_device(spark: SparkSession, folder: str) -> DataFrame:
     decided = _dedup_decisions(spark, folder).filter(
         F.col("dev_eui").isNotNull() & F.col("f_cnt").isNotNull() & F.col("edge_ingest_time").isNotNull()
@@ -320,6 +334,28 @@ def daily_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
                        "value_text", "value_bool", "snapshot_time")
 
 
+def kpi_revisions_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the bus by the day of arrival; return every revision of a daily KPI."""
+    path = new_run_dir(spark, "kpi_revisions")
+    kpi_revisions.merge_batches(_events(spark, folder), path)
+    return kpi_revisions.revisions(spark, path)
+
+
+def kpi_stream_vs_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """What one watermark for all lines would count differently from the exact daily KPIs."""
+    return watermark_effect(tumbling_window(select_weighings(_events(spark, folder))))
+
+
+def daily_kpi_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live KPI job on the bus read as a stream; return the last value of every window."""
+    from telemetra.sources.topics import read_message_stream
+    from telemetra.streaming.live_kpis import live_values, run_live_kpis
+
+    run = new_run_dir(spark, "daily_kpi_stream")
+    run_live_kpis(read_message_stream(spark, stream_path(folder, "bus_messages")), run)
+    return live_values(spark, run)
+
+
 def kpi_backfill_recompute(spark: SparkSession, folder: str, from_day=None, to_day=None) -> DataFrame:
     return kpi_job.backfill_daily_kpis(_events(spark, folder), from_day, to_day)
 

@@ -37,7 +37,7 @@ def table_path(out: str, table: str) -> str:
     return os.path.join(out, "tables", table)
 
 
-def _reliable(df: DataFrame) -> DataFrame:
+def reliable(df: DataFrame) -> DataFrame:
     """Cut the lineage by checkpointing to the session's checkpoint folder."""
     from telemetra.settings import state_root
 
@@ -51,7 +51,7 @@ def run_parser_job(raw: DataFrame, out: str, batch_id: int | str = 0) -> dict[st
     Canonical events go to sensor.parsed keyed by the input key; dead letters go
     to sensor.parse.dlq with the input key and every field written.
     """
-    processed = _reliable(parser_job.parse_raw(raw, carry=("key", "value")))
+    processed = reliable(parser_job.parse_raw(raw, carry=("key", "value")))
     events = parser_job.canonical_events(processed, keep=(*POSITION, "key"))
     parsed_msgs = events.select(F.lit(PARSED_TOPIC).alias("topic"), "key", canonical_json().alias("value"),
                                 F.col("topic").alias("source_topic"), "partition", "offset")
@@ -84,7 +84,7 @@ def run_ingest(bus: DataFrame, out: str) -> dict[str, str]:
     events, aside_events = read_parsed_events(bus)
     kpis, aside_kpis = read_kpi_events(bus)
     # Three tables are loaded from these events, and each load reads them twice.
-    routed = _reliable(route_events(events))
+    routed = reliable(route_events(events))
     paths = {name: table_path(out, name) for name in (ENV_TABLE, SCALE_TABLE, MACHINE_TABLE, KPI_TABLE)}
     append_new(env_rows(routed), paths[ENV_TABLE], POSITION, "edge_ingest_time")
     append_new(scale_rows(routed), paths[SCALE_TABLE], POSITION, "edge_ingest_time")
@@ -121,7 +121,7 @@ def upsert_latest_kpis(bus: DataFrame, out: str) -> str:
     touched = kpis.filter(F.col("window_start").isNotNull()).select(
         F.col("window_start").alias("_ws")).distinct()
     history = spark.read.parquet(log).drop("day").join(touched, F.col("window_start") == F.col("_ws"), "left_semi")
-    latest = _reliable(latest_kpis(history))
+    latest = reliable(latest_kpis(history))
     path = table_path(out, KPI_LATEST_TABLE)
     replace_days(latest, path, "window_start")
     return path
@@ -134,7 +134,7 @@ def run_edge_backfill(spark: SparkSession, edge_path: str, out: str, cutoff, sta
     Writes keyed envelope messages by topic, the replay count per file, and the
     cutoff reached per file, from which the realtime tail continues.
     """
-    rows = _reliable(edge.backfill_range(spark, edge_path, cutoff, start))
+    rows = reliable(edge.backfill_range(spark, edge_path, cutoff, start))
     msgs = edge.to_messages(rows)
     unrouted = write_messages(msgs, os.path.join(out, "topics"), batch_id)
     counts = edge.backfill_counts(rows)
@@ -159,7 +159,7 @@ def _write_serving(events: DataFrame, out: str, key) -> dict[str, str]:
 
 def run_raw_to_serving(raw: DataFrame, out: str) -> dict[str, str]:
     """Parse, dedup and validate raw records into the three raw serving tables, dead letters beside them."""
-    processed = _reliable(parser_job.parse_raw(raw, carry=("key", "value")))
+    processed = reliable(parser_job.parse_raw(raw, carry=("key", "value")))
     paths = _write_serving(parser_job.canonical_events(processed), out, POSITION)
     letters = parser_job.dead_letters(processed, keep=(*POSITION, "timestamp"))
     paths["dead_letters"] = table_path(out, "raw.dead_letters")
@@ -171,7 +171,7 @@ def run_raw_to_serving(raw: DataFrame, out: str) -> dict[str, str]:
 def run_edge_to_serving(spark: SparkSession, edge_path: str, out: str) -> dict[str, str]:
     """Load edge history into the raw serving tables via parse, dedup and validation."""
     logs = edge.scan_edge_logs(spark, edge_path)
-    processed = _reliable(edge_jobs.edge_processed(logs, carry=("topic", "payload")))
+    processed = reliable(edge_jobs.edge_processed(logs, carry=("topic", "payload")))
     events = parser_job.canonical_events(processed, keep=("source_file", "id"))
     # Edge rows are named by (source_file, id); exact repeats share it and are one row when loaded.
     paths = _write_serving(events, out, ("source_file", "id"))

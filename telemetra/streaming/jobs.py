@@ -11,7 +11,7 @@ from telemetra.functions.encode import canonical_json, dead_letter_json, kpi_jso
 from telemetra.functions.identity import kpi_message_key
 from telemetra.functions.times import parse_instant
 from telemetra.operators.kpi import (
-    _kpi_value,
+    kpi_value,
     closing_aggregates,
     kpis_of,
     select_weighings,
@@ -75,7 +75,7 @@ def kpi_updates_stream(bus_messages: DataFrame, run_dir: str, late_grace: str |
     windows = closing_aggregates(weighings, late_grace) if late_grace else window_aggregates(tumbling_window(weighings))
     agg = windows.select(
         "tenant_id", "line_id", "kpi_type", "window_start", "window_end",
-        _kpi_value(F.col("kpi_type"), F.col("total"), F.col("ok"), F.col("n")).alias("value_num"),
+        kpi_value(F.col("kpi_type"), F.col("total"), F.col("ok"), F.col("n")).alias("value_num"),
     )
     updates = os.path.join(run_dir, "updates")
 

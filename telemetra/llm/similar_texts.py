@@ -58,6 +58,15 @@ def needed(n: Column) -> Column:
     return F.floor(F.floor(n * PERCENT / 100) / PER_EXTRA) + 1
 
 
+def shared_at_least(n: Column, m: Column) -> Column:
+    """Sent shingles that two similar texts of n and m shingles have in common at least.
+
+    What else they share, one of the two has not sent.
+    """
+    unsent = lambda k: F.greatest(F.lit(0), F.ceil(k * PERCENT / 100) - 1 - F.floor(k / PER_EXTRA))
+    return F.ceil((n + m) * PERCENT / (100 + PERCENT)) - F.greatest(unsent(n), unsent(m))
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """``id`` and ``n`` (distinct shingles) of each text, and ``shingle`` and ``n`` (texts) of locally common ones."""
 
@@ -152,7 +161,8 @@ def linked_to_groups(opened: DataFrame, members: DataFrame, rows: DataFrame) ->
     Large groups, and groups that many texts open, are cut into blocks by hashes of the ids.
     """
     blocks_of = lambda df, name: df.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).alias(name))
-    cut = blocks_of(opened, "by_asking").join(blocks_of(members, "by_member"), "group")
+    # Written, so that the joins with it can split a large group.
+    cut = written(blocks_of(opened, "by_asking").join(blocks_of(members, "by_member"), "group"), "group-blocks")
     own = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts))
     each = lambda parts: F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
     held = F.transform(each("by_asking"), lambda i: F.xxhash64("group", own("by_member"), i))
@@ -216,6 +226,13 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     sizes = members.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     opened = visits.where(F.col("bound") >= needed(F.col("n"))).join(sizes, "group")
     opened = opened.where((100 * F.col("n") >= PERCENT * F.col("least")) & (100 * F.col("most") >= PERCENT * F.col("n")))
+    # Among the sizes of a group's texts, the smallest or the largest that can be similar asks for the fewest;
+    # rounding can make a size between them ask for two less.
+    smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * PERCENT / 100))
+    largest = F.least(F.col("most"), F.floor(F.col("n") * 100 / PERCENT))
+    spare = F.when(smallest == largest, 0).otherwise(2)
+    enough = [F.col("bound") + spare >= shared_at_least(F.col("n"), size) for size in (smallest, largest)]
+    opened = opened.where(enough[0] | enough[1])
     opened = written(opened.select("id", "group", "n"), "opened-groups")
     second = written(linked_to_groups(opened, members, rows), "links-to-groups")
 

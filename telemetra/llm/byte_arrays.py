@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 U64 = np.uint64
 #: Bytes of text worked on at once; a longer text is worked on alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.arange(256, dtype=np.uint8)

@@ -48,9 +48,9 @@ from telemetra.operators.route import (
     scale_rows,
 )
 from telemetra.plans import edge_follow, edge_jobs, kpi_job, kpi_revisions, parser_job, replay, runners
-from telemetra.schemas import SHARED_SERVING_COLUMNS
+from telemetra.schemas import CANONICAL_FIELDS, SHARED_SERVING_COLUMNS
 from telemetra.settings import EPOCH_START, PARSED_TOPIC, RAW_TOPICS, new_run_dir
-from telemetra.sinks.tables import append_new, stored_rows
+from telemetra.sinks.tables import append_new, stored_columns, stored_rows
 from telemetra.sources import edge_logs as edge
 from telemetra.sources.topics import read_kpi_events, read_messages, read_parsed_events, read_raw_topics
 from telemetra.tables import stream_path, table_path
@@ -113,7 +113,12 @@ def build_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_backfill_publish(spark: SparkSession, folder: str, start=None, cutoff=None) -> DataFrame:
-    return edge.to_messages(backfill_range(spark, folder, start, cutoff))
+    """Replay edge history to its topics and return the messages, those without a topic too."""
+    paths = runners.run_edge_backfill(spark, table_path(folder, "edge_logs"), new_run_dir(spark, "edge_backfill"), cutoff,
+                                      start or EPOCH_START)
+    columns = "key string, value string, source_file string, id bigint, received_at timestamp, topic string"
+    written = [stored_columns(spark, paths[name], columns) for name in ("messages", "unrouted")]
+    return written[0].unionByName(written[1]).select("topic", "key", "value", "source_file", "id", "received_at")
 
 
 def publish_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +126,9 @@ def publish_raw(spark: SparkSession, folder: str) -> DataFrame:
     from telemetra.sinks.messages import read_written, write_messages
 
     target = new_run_dir(spark, "publish_raw")
-    write_messages(edge.to_messages(_edge(spark, folder)).select("topic", "key", "value"), target, 0)
+    unrouted = write_messages(edge.to_messages(_edge(spark, folder)), target, 0)
+    # Rows without a topic have no destination; they are reported by file and id.
+    unrouted.select("source_file", "id", "received_at").write.parquet(f"{target}-without-topic")
     return read_written(spark, target).select("topic", "key", "value")
 
 
@@ -145,16 +152,16 @@ def edge_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def edge_to_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load edge history into new serving tables and return their common columns."""
-    logs = table_path(folder, "edge_logs")
-    events = route_events(edge_jobs.edge_canonical_events(_edge(spark, folder)))
-    return _served(runners.run_edge_to_serving(spark, logs, new_run_dir(spark, "edge_to_serving")),
-                   events.select("source_file", "id", *SHARED_SERVING_COLUMNS))
+    tables = runners.run_edge_to_serving(spark, table_path(folder, "edge_logs"), new_run_dir(spark, "edge_to_serving"))
+    return _served(spark, tables, "source_file string, id bigint")
 
 
-def _served(tables: dict[str, str], like: DataFrame) -> DataFrame:
+def _served(spark: SparkSession, tables: dict[str, str], key: str) -> DataFrame:
     """Rows of the three sensor tables, each with its table as ``target``."""
+    kinds = {name: kind for name, _, kind in CANONICAL_FIELDS}
+    schema = ", ".join([key, *[f"{c} {kinds[c]}" for c in SHARED_SERVING_COLUMNS]])
     targets = {ENV: runners.ENV_TABLE, SCALE: runners.SCALE_TABLE, MACHINE: runners.MACHINE_TABLE}
-    rows = [stored_rows(tables[table], like).select(F.lit(target).alias("target"), "*") for target, table in targets.items()]
+    rows = [stored_columns(spark, tables[table], schema).select(F.lit(target).alias("target"), "*") for target, table in targets.items()]
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -246,14 +253,19 @@ def dedup_audit_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dedup_audit(decided)
 
 
+def _parser_run(spark: SparkSession, folder: str) -> DataFrame:
+    """All parsed records of one run of the parser job, which publishes its events and dead letters."""
+    processed = runners.reliable(parser_job.parse_raw(_raw(spark, folder), carry=("key", "value")))
+    runners.publish_parsed(processed, new_run_dir(spark, "parser_job"))
+    return processed
+
+
 def parse_raw_topics(spark: SparkSession, folder: str) -> DataFrame:
-    processed = parser_job.parse_raw(_raw(spark, folder), carry=())
-    return parser_job.canonical_events(processed)
+    return parser_job.canonical_events(_parser_run(spark, folder))
 
 
 def parser_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    processed = parser_job.parse_raw(_raw(spark, folder), carry=("value",))
-    return parser_job.dead_letters(processed)
+    return parser_job.dead_letters(_parser_run(spark, folder))
 
 
 def publish_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,10 +281,8 @@ def parse_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_topics_to_serving(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw topics into new serving tables and return their common columns."""
-    raw = _raw(spark, folder)
-    events = to_canonical(parse_raw_records(raw), POSITION)
-    return _served(runners.run_raw_to_serving(raw, new_run_dir(spark, "raw_to_serving")),
-                   events.select(*POSITION, *SHARED_SERVING_COLUMNS))
+    tables = runners.run_raw_to_serving(_raw(spark, folder), new_run_dir(spark, "raw_to_serving"))
+    return _served(spark, tables, "topic string, partition int, offset bigint")
 
 
 def raw_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +339,8 @@ def running_kpis_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
-    kpis = kpi_job.live_daily_kpis(_events(spark, folder))
+    """Run the KPI job, which publishes its values and sets unreadable records aside; return the values."""
+    kpis = spark.read.parquet(runners.run_kpi_job(_bus(spark, folder), new_run_dir(spark, "kpi_job"))["kpis"])
     return kpis.select("tenant_id", "line_id", "kpi_type", "kpi_key", "window_start", "window_end", "value_num",
                        "value_text", "value_bool", "snapshot_time")
 
@@ -357,7 +368,10 @@ def daily_kpi_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_backfill_recompute(spark: SparkSession, folder: str, from_day=None, to_day=None) -> DataFrame:
-    return kpi_job.backfill_daily_kpis(_events(spark, folder), from_day, to_day)
+    """Recompute the KPIs of a range of days in a new serving table and return what it holds."""
+    path = runners.run_kpi_backfill(_bus(spark, folder), new_run_dir(spark, "kpi_backfill"), from_day, to_day)
+    columns = "tenant_id string, line_id string, kpi_type string, kpi_key string, window_start timestamp, window_end timestamp, value_num double"
+    return stored_columns(spark, path, columns)
 
 
 def late_weighings_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.encode import canonical_json, dead_letter_json, kpi_json
 from telemetra.functions.identity import kpi_message_key
+from telemetra.functions.times import utc_date
 from telemetra.operators.reports import latest_kpis
 from telemetra.operators.route import env_rows, kpi_rows, machine_rows, route_events, scale_rows
 from telemetra.plans import edge_jobs, kpi_job, parser_job
 from telemetra.settings import DLQ_TOPIC, KPI_TOPIC, PARSED_TOPIC
-from telemetra.sinks.messages import write_messages
-from telemetra.sinks.tables import append_new, replace_days, table_exists
+from telemetra.sinks.messages import batch_folder, write_messages
+from telemetra.sinks.tables import append_new, clear_days, replace_days, table_exists
 from telemetra.sources import edge_logs as edge
 from telemetra.sources.topics import read_kpi_events, read_parsed_events
 
@@ -51,7 +52,11 @@ def run_parser_job(raw: DataFrame, out: str, batch_id: int | str = 0) -> dict[st
     Canonical events go to sensor.parsed keyed by the input key; dead letters go
     to sensor.parse.dlq with the input key and every field written.
     """
-    processed = reliable(parser_job.parse_raw(raw, carry=("key", "value")))
+    return publish_parsed(reliable(parser_job.parse_raw(raw, carry=("key", "value"))), out, batch_id)
+
+
+def publish_parsed(processed: DataFrame, out: str, batch_id: int | str = 0) -> dict[str, str]:
+    """Publish the canonical events and dead letters among parsed records."""
     events = parser_job.canonical_events(processed, keep=(*POSITION, "key"))
     parsed_msgs = events.select(F.lit(PARSED_TOPIC).alias("topic"), "key", canonical_json().alias("value"),
                                 F.col("topic").alias("source_topic"), "partition", "offset")
@@ -66,13 +71,16 @@ def run_parser_job(raw: DataFrame, out: str, batch_id: int | str = 0) -> dict[st
 def run_kpi_job(bus: DataFrame, out: str, batch_id: int | str = 0) -> dict[str, str]:
     """Daily KPIs with late dropping, published to kpi.event keyed tenant|line; set-aside records kept."""
     events, aside = read_parsed_events(bus)
-    kpis = kpi_job.live_daily_kpis(events)
+    # What is published is also kept as a table, so that all readers see the same snapshot times.
+    kpis = reliable(kpi_job.live_daily_kpis(events))
+    daily = table_path(out, "derived.kpi_live")
+    kpis.write.mode("overwrite").parquet(batch_folder(daily, batch_id))
     msgs = kpis.select(F.lit(KPI_TOPIC).alias("topic"), kpi_message_key(F.col("tenant_id"), F.col("line_id")).alias("key"),
                        kpi_json().alias("value"))
     write_messages(msgs, topic_path(out, KPI_TOPIC), batch_id)
     aside_path = table_path(out, "quarantine.sensor_parsed")
     append_new(aside, aside_path, POSITION, "timestamp")
-    return {"kpi_events": topic_path(out, KPI_TOPIC), "set_aside": aside_path}
+    return {"kpi_events": topic_path(out, KPI_TOPIC), "set_aside": aside_path, "kpis": daily}
 
 
 def run_ingest(bus: DataFrame, out: str) -> dict[str, str]:
@@ -96,12 +104,22 @@ def run_ingest(bus: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
-def run_kpi_backfill(bus: DataFrame, out: str, from_day: dt.date, to_day: dt.date) -> str:
-    """Recompute KPIs for [from_day, to_day] and replace those days in the KPI table."""
+def run_kpi_backfill(bus: DataFrame, out: str, from_day: dt.date | None = None, to_day: dt.date | None = None) -> str:
+    """Recompute KPIs for [from_day, to_day] and replace those days in the KPI table.
+
+    A day of the range that has lost all its weighings is emptied; a missing bound is open.
+    """
+    spark = bus.sparkSession
     events, _ = read_parsed_events(bus)
     kpis = kpi_job.backfill_daily_kpis(events, from_day, to_day).withColumn("snapshot_time", F.current_timestamp())
+    kpis = reliable(kpis)
     path = table_path(out, "derived.kpi_daily")
     replace_days(kpis, path, "window_start")
+    if table_exists(spark, path):
+        gone = spark.read.parquet(path).select("day").distinct()
+        gone = gone.where(F.col("day") >= F.lit(from_day)) if from_day else gone
+        gone = gone.where(F.col("day") <= F.lit(to_day)) if to_day else gone
+        clear_days(spark, path, gone.join(kpis.select(utc_date(F.col("window_start")).alias("day")), "day", "left_anti"))
     return path
 
 
@@ -143,7 +161,7 @@ def run_edge_backfill(spark: SparkSession, edge_path: str, out: str, cutoff, sta
              "progress": table_path(out, "backfill.progress"), "unrouted": table_path(out, "backfill.unrouted")}
     counts.write.mode("overwrite").parquet(os.path.join(paths["counts"], f"batch={batch_id}"))
     progress.write.mode("overwrite").parquet(os.path.join(paths["progress"], f"batch={batch_id}"))
-    unrouted.select("source_file", "id", "received_at").write.mode("overwrite").parquet(
+    unrouted.write.mode("overwrite").parquet(
         os.path.join(paths["unrouted"], f"batch={batch_id}"))
     return paths
 

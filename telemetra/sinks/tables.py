@@ -62,6 +62,11 @@ def store_batch(rows: DataFrame, path: str, batch_id: int, time_col: str) -> Non
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, BATCH).parquet(path)
 
 
+def stored_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """These columns of the table at ``path``, also where it holds no rows."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def stored_rows(path: str, like: DataFrame) -> DataFrame:
     """The rows of the table at ``path`` with the columns of ``like``, also where it holds none."""
     return like.sparkSession.read.schema(like.schema).parquet(path).select(like.columns)
@@ -73,6 +78,13 @@ def replace_days(rows: DataFrame, path: str, time_col: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
 
 
+def clear_days(spark: SparkSession, path: str, days: DataFrame) -> None:
+    """Empty the partitions of these days (column ``day``) of the table at ``path``; one small write each."""
+    table = spark.read.parquet(path)
+    for row in table.select(DAY).distinct().join(days, DAY, "left_semi").collect():
+        table.limit(0).drop(DAY).write.mode("overwrite").parquet(f"{path}/{DAY}={row.day}")
+
+
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None,
                 batch_size: int = 10_000, partitions: int | None = None) -> None:
     """Append rows to a database table over JDBC in batches, from at most ``partitions`` connections.

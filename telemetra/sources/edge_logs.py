@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.identity import device_key
@@ -131,16 +131,17 @@ def number_rows(logs: DataFrame, chunk_ms: int = ARRIVAL_CHUNK_MS) -> DataFrame:
 
 
 def earliest_between(logs: DataFrame, after=None, until=None, limit: int | None = 1000,
-                     after_id: int | None = None) -> DataFrame:
+                     after_id: int | None = None, chunk_ms: int = ARRIVAL_CHUNK_MS) -> DataFrame:
     """The first ``limit`` rows of each file with after < received_at <= until, oldest first.
 
     Ties are broken by id.  With ``after_id``, the cursor is the pair
     (after, after_id): rows at exactly ``after`` with a larger id are included,
     so paging from the last returned (received_at, id) neither loses nor
     repeats rows, however many share one timestamp.
-    """
-    from pyspark.sql import Window
 
+    Rows are first counted by file and hour.  The counts tell where each hour begins and which hours lie
+    within the limit; only those are sorted, each by its own task.
+    """
     if after_id is None:
         rows = restrict_range(logs, after, until)
     else:
@@ -148,8 +149,16 @@ def earliest_between(logs: DataFrame, after=None, until=None, limit: int | None
         rows = restrict_range(logs, None, until).filter(
             (t > _ts(after)) | ((t == _ts(after)) & (F.col("id") > F.lit(after_id)))
         )
-    w = Window.partitionBy("source_file").orderBy("received_at", "id")
-    numbered = rows.withColumn("rn", F.row_number().over(w))
+    # Rows without a time come first, as in any ascending order.
+    chunk = F.coalesce(F.floor(F.unix_millis("received_at") / F.lit(chunk_ms)), F.lit(-(2**62)))
+    rows = rows.withColumns({"_file": F.to_json(F.struct("source_file")), "_chunk": chunk})
+    earlier = Window.partitionBy("_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_file", "_chunk").count()
+    starts = counts.select("_file", "_chunk", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    if limit is not None:
+        starts = starts.where(F.col("_start") < limit)
+    within = F.row_number().over(Window.partitionBy("_file", "_chunk").orderBy("received_at", "id"))
+    numbered = rows.join(starts, ["_file", "_chunk"]).withColumn("rn", (F.col("_start") + within).cast("int"))
     if limit is not None:
         numbered = numbered.filter(F.col("rn") <= limit)
     return numbered.select("source_file", "rn", "id", "received_at", "topic", "payload")

@@ -75,6 +75,16 @@ def test_kpi_backfill_replaces_range(spark, small, tmp_path):
     assert spark.read.parquet(path).count() > expected
 
 
+def test_kpi_backfill_empties_days_without_weighings(spark, small, tmp_path):
+    bus = read_messages(spark, table_path(small, "bus_messages"))
+    d1, d2 = dt.date(2026, 3, 10), dt.date(2026, 3, 11)
+    rows = spark.read.parquet(runners.run_kpi_backfill(bus, str(tmp_path), d1, d2))
+    assert {r.day for r in rows.select("day").distinct().collect()} == {d1, d2}
+    lost = ~F.col("value").contains('"edgeIngestTime":"2026-03-11') & ~F.col("value").contains('"edgeIngestTime": "2026-03-11')
+    rows = spark.read.parquet(runners.run_kpi_backfill(bus.where(lost), str(tmp_path), d2, d2))
+    assert {r.day for r in rows.select("day").distinct().collect()} == {d1}
+
+
 def test_edge_backfill_counts_and_ties(spark, small, tmp_path):
     edge_path = table_path(small, "edge_logs")
     cutoff = "2026-03-15T00:00:00Z"
@@ -83,5 +93,5 @@ def test_edge_backfill_counts_and_ties(spark, small, tmp_path):
     counts = spark.read.parquet(paths["counts"])
     assert msgs.count() == counts.agg(F.sum("replayed_rows")).first()[0]
     tail = on_tables.backfill_range(spark, small, start=cutoff).count()
-    assert msgs.count() + tail + spark.read.parquet(paths["unrouted"]).count() >= on_tables.scan_edge_logs(
+    assert msgs.count() + tail + spark.read.parquet(paths["unrouted"]).count() == on_tables.scan_edge_logs(
         spark, small).filter(F.col("received_at").isNotNull()).count()

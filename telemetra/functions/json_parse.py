@@ -26,8 +26,9 @@ def not_one_json_value(text: Column) -> Column:
     """True when more follows the JSON value that the text begins with, or it is broken; false for null.
 
     ``from_json`` stops reading after the first value.  No rest fits both inside brackets and inside
-    braces.  A blank text is no value and has no rest.
+    braces.  Only a rest that begins with a closing bracket fits inside brackets.  A blank text is no value
+    and has no rest.
     """
     in_brackets = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(2)) > 1
     in_braces = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
-    return text.isNotNull() & (in_brackets | (text.rlike(r"\S") & in_braces))
+    return text.isNotNull() & (in_brackets | (text.contains("]") & in_braces))

@@ -120,28 +120,39 @@ def _missing(value: Column) -> Column:
     return value.isNull() | (F.trim(value) == "") | (value == "null")
 
 
-def repaired_routing(events: DataFrame) -> DataFrame:
-    """Events with tenant, line, process and device type filled or corrected from their device's other events.
-
-    A field takes the device's most frequent value where it is missing, or differs from that value only in
-    case or outer spaces.  ``repaired`` tells whether any field changed; ``source_id`` and ``target`` follow
-    from the repaired fields.
-    """
+def usual_routing(events: DataFrame) -> DataFrame:
+    """The most frequent value of each routing field, one row per device; missing values do not count."""
     known = events.where(F.col("dev_eui") != "")
     fields = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in ROUTING_FIELDS]))
     values = known.select("dev_eui", fields.alias("f")).select("dev_eui", "f.*").where(~_missing(F.col("value")))
     counted = values.groupBy("dev_eui", "field", "value").agg(F.count("*").alias("n"))
     order = F.struct(-F.col("n"), F.col("value"))
-    usual = counted.groupBy("dev_eui").agg(
+    return counted.groupBy("dev_eui").agg(
         *[F.min_by("value", F.when(F.col("field") == f, order)).alias(f"usual_{f}") for f in ROUTING_FIELDS]
     )
+
+
+def with_usual_routing(rows: DataFrame, usual: DataFrame) -> DataFrame:
+    """``rows`` with repaired routing fields, and ``repaired``, which tells whether any of them changed.
+
+    A field takes the device's usual value where it is missing, or differs from that value only in case or
+    outer spaces.
+    """
     plain = lambda c: F.lower(F.trim(c))
     fixed = {}
     for f in ROUTING_FIELDS:
         own, common = F.col(f), F.col(f"usual_{f}")
         fixed[f] = F.when(common.isNotNull() & (_missing(own) | (plain(own) == plain(common))), common).otherwise(own)
     changed = reduce(lambda a, b: a | b, [~F.col(f).eqNullSafe(c) for f, c in fixed.items()])
-    repaired = events.join(usual, "dev_eui", "left").withColumns({"repaired": changed, **fixed})
+    return rows.join(usual, "dev_eui", "left").withColumns({"repaired": changed, **fixed})
+
+
+def repaired_routing(events: DataFrame) -> DataFrame:
+    """Events with tenant, line, process and device type filled or corrected from their device's other events.
+
+    ``source_id`` and ``target`` follow from the repaired fields.
+    """
+    repaired = with_usual_routing(events, usual_routing(events))
     ids = source_id(*[F.col(f) for f in ROUTING_FIELDS], F.col("metric"))
     return route_events(repaired.withColumn("source_id", ids)).select(
         *POSITION, *ROUTING_FIELDS, "repaired", "source_id", "target"

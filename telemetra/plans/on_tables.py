@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.encode import canonical_json, dead_letter_json, kpi_json
 from telemetra.functions.identity import kpi_message_key
-from telemetra.operators import reports, series
+from telemetra.operators import devices, reports, series
 from telemetra.operators.dedup import DEDUP_KEY, RAW_ARRIVAL, dedup_ttl_in_parallel
 from telemetra.operators.kpi import (
     assign_event_time,
@@ -47,7 +47,7 @@ from telemetra.operators.route import (
     route_events,
     scale_rows,
 )
-from telemetra.plans import edge_follow, edge_jobs, kpi_job, kpi_revisions, parser_job, replay, runners
+from telemetra.plans import edge_follow, edge_gaps, edge_jobs, kpi_job, kpi_revisions, parser_job, replay, runners
 from telemetra.schemas import CANONICAL_FIELDS, SHARED_SERVING_COLUMNS
 from telemetra.settings import EPOCH_START, PARSED_TOPIC, RAW_TOPICS, new_run_dir
 from telemetra.sinks.tables import append_new, stored_columns, stored_rows
@@ -144,6 +144,13 @@ def edge_catch_up_publish(spark: SparkSession, folder: str, start=None, cutoff=N
     return edge_follow.published(spark, out)
 
 
+def edge_gap_republish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the edge rows that never reached the raw topics and return their messages."""
+    paths = edge_gaps.publish_gaps(_edge(spark, folder), _raw(spark, folder), new_run_dir(spark, "edge_gaps"))
+    columns = "source_file string, id bigint, received_at timestamp, topic string, key string, value string"
+    return stored_columns(spark, paths["messages"], columns)
+
+
 def edge_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     events = edge_jobs.edge_canonical_events(_edge(spark, folder))
     kpis = daily_kpis(tumbling_window(select_weighings(events)))
@@ -507,6 +514,19 @@ def repair_routing_fields(spark: SparkSession, folder: str) -> DataFrame:
     return series.repaired_routing(_events(spark, folder))
 
 
+def device_history(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.device_history(_events(spark, folder))
+
+
+def scale_calibration_check(spark: SparkSession, folder: str) -> DataFrame:
+    columns = (*devices.SCALE_GROUP, "dev_eui", "weighings", "peer_weighings", "own_median", "peer_median")
+    return devices.scale_medians(_events(spark, folder)).select(*columns)
+
+
+def uplink_loss_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.uplink_losses(parse_uplink(parse_envelope(_raw(spark, folder))))
+
+
 # --- streaming forms ---------------------------------------------------------
 
 def dedup_ttl_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,8 +213,8 @@ def scored(df: DataFrame, trains: Column, text: str = "text", key: str = "doc_id
                 tokens, size = _tokens(texts), len(texts.offsets) - 1
                 here = slice(texts.first, texts.first + size)
                 whole = b.range_hash(b.range_sums(texts.data), texts.offsets[:-1], texts.offsets[1:])
-                # Tells apart rows with the same id and other texts.
-                ref = ids[here] ^ (whole << np.uint64(48))
+                # Tells apart rows with the same id and other texts, and texts without an id.
+                ref = np.where(missing[here], b.mix(~whole), ids[here] ^ (whole << np.uint64(48)))
                 own = model.group[units_of(tokens, model.frequent)]
                 at, known = _lookup(model.words, tokens.key)
                 before = np.concatenate([[0], own[:-1]])

@@ -95,15 +95,17 @@ LANGUAGE_CONFIDENCE = 0.5
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """Documents with their language; the source stands for the host, and there is no address."""
-    return language.identified(docs, F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
+    """Documents, each whole in ``document``, with their language; the source stands for the host."""
+    of = lambda name: F.col(f"document.{name}")
+    no_address = F.lit(None).cast("string")
+    return language.identified(docs.select(F.struct("*").alias("document")), of("text"), of("lang"), of("source"), no_address)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its most likely language, how likely it is, and whether that is enough."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     enough = F.coalesce(F.col("confidence") >= LANGUAGE_CONFIDENCE, F.lit(False))
-    return with_language(docs).select("doc_id", "language", "confidence", enough.alias("kept"))
+    return with_language(docs).select("document.doc_id", "language", "confidence", enough.alias("kept"))
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Each rule is a SQL expression that is true for a text to reject.  ``ordered`` measures on a sample
 how much time each rule takes and how many texts it rejects, and puts first the rules that reject
 most per second; ``first_failed`` then stops at the first rule that rejects a text.  The order only
-changes the cost of a verdict, never whether a text is kept.
+changes the cost of a verdict, never whether a text is kept.  The rule that is named for a rejected text
+is the first in the order of ``rules``, so that reruns agree.
 """
 
 from __future__ import annotations
@@ -62,6 +63,7 @@ def first_failed(rejects: dict[str, Column], order: list[str]) -> Column:
 
 
 def with_verdict(df: DataFrame, text: str = "text", failed_rule: str = "failed_rule") -> DataFrame:
-    """``df`` with the name of the rule that rejects each text, null for texts to keep."""
+    """``df`` with the name of the first of ``rules`` that rejects each text, null for texts to keep."""
     rejects = rules(df[text])
-    return df.withColumn(failed_rule, first_failed(rejects, ordered(df.select(text), rejects)))
+    rejected = first_failed(rejects, ordered(df.select(text), rejects)).isNotNull()
+    return df.withColumn(failed_rule, F.when(rejected, first_failed(rejects, list(rejects))))

@@ -39,6 +39,13 @@ def test_base_score(spark, monkeypatch, common):
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
 
 
+def test_many_rows_without_an_id(spark):
+    texts = [f"w{i} " * (i % 40) for i in range(3000)]
+    df = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    got = class_model.scored(df, F.lit(True)).collect()
+    assert Counter(r.n_tokens for r in got) == Counter(len(tokens(text)) for text in texts)
+
+
 def test_classes_predict_held_out_text(spark):
     rng = random.Random(2)
     sides = [[f"{a}{i}" for i in range(40)] for a in ("left", "right")]

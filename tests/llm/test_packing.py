@@ -13,7 +13,8 @@ from telemetra.llm.tokens import token_ids
 def test_both_tokenizers_agree():
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    for text in ["", "Été  à\n\n the <|other|> 12,5 it's ", "a" * 5000 + " b", " " * 3000, "x\n" * 900, "😀 é" * 50]:
+    special = "one <|endoftext|>two  <|endoftext|> \n<|endoftext|"
+    for text in [special, special + "a" * 5000, "", "Été  à\n\n the <|other|> 12,5 it's ", "a" * 5000 + " b", " " * 3000, "x\n" * 900, "😀 é" * 50]:
         assert token_ids(text, folder).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 

@@ -55,6 +55,15 @@ def test_order_changes_no_verdict(spark):
         assert [r.text for r in kept.collect()] == [TEXTS[9], TEXTS[11]]
 
 
+def test_named_rule_is_the_same_for_any_order(spark, monkeypatch):
+    df = spark.createDataFrame(list(enumerate(TEXTS)), "i int, text string")
+    named = []
+    for step in (1, -1):
+        monkeypatch.setattr(quality_rules, "ordered", lambda _, rejects: list(rejects)[::step])
+        named.append([r.failed_rule for r in quality_rules.with_verdict(df).orderBy("i").collect()])
+    assert named[0] == named[1] and named[0][8:] == ["repeated_lines", None, "shouting", None]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "text string")
     assert quality_rules.with_verdict(df).collect() == []

@@ -1,7 +1,8 @@
 """A training corpus from raw documents: each stage reads what the one before it wrote.
 
 Stages take the session, the documents and the table folder.  All but the last return documents with
-their columns unchanged.
+their columns unchanged, whatever further columns there are.  A null text counts as empty, and rows may
+repeat or lack an id.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from telemetra.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told."""
-    return with_language(docs).where(F.col("confidence") >= LANGUAGE_CONFIDENCE).select(docs.columns)
+    """Documents whose language can be told; repeated rows all stay."""
+    return with_language(docs).where(F.col("confidence") >= LANGUAGE_CONFIDENCE).select("document.*")
 
 
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
@@ -53,8 +54,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the training mix takes them, in training order."""
-    mix = mixing.mixed(docs, t.count_words(F.col("text")), F.col("source"), [F.col("doc_id")], 4 * shard_count(docs))
-    return mixing.in_training_order(mix).select(docs.columns)
+    rows, of = docs.select(F.struct("*").alias("document")), lambda name: F.col(f"document.{name}")
+    mix = mixing.mixed(rows, t.count_words(of("text")), of("source"), [of("doc_id")], 4 * shard_count(docs))
+    return mixing.in_training_order(mix).select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """A class-based bigram model of text, after Brown et al.: words belong to classes, a class follows a
 class, and a class emits a word.
 
-Frequent words are units of their own; all others share a unit with the words that end in the same
-three bytes.  Exchange clustering moves units between classes as long as the likelihood of the
-class bigrams grows.  Words are lower-cased in A to Z, each text ends with one end token, and all
-counts cover the whole training text.
+Classes are found in two steps.  The most frequent words are units of their own, and all others share a
+unit with the words that end in the same three bytes; exchange clustering moves units between classes as
+long as the likelihood of the class bigrams grows.  Then every known word of the vocabulary, which grows
+with the corpus, moves to the class that is likeliest between the classes of its own neighbours.  Only
+words too rare for the vocabulary stay with their ending.  Words are lower-cased in A to Z, each text ends
+with one end token, and all counts cover the whole training text.
 """
 
 from __future__ import annotations
@@ -26,9 +28,12 @@ CLASSES = 48
 SWEEPS = 4
 #: Added to each count, here and for one unseen word.
 SMOOTHING = 0.1
-#: Words with at least this share of all tokens have their counts sent to every task; at most
-#: 1 / COMMON words can.
-COMMON = 1 / 262_144
+#: How often the vocabulary is moved to the classes between which its words stand.
+MOVES = 2
+#: At most this many words, the most frequent ones, have a class of their own and are sent to every task.
+VOCABULARY = 131_072
+#: Words whose neighbours are sent on at a time.
+SLICE = 8192
 END = np.uint64(1)
 
 
@@ -79,30 +84,75 @@ def word_counts(train: DataFrame, shards: int) -> DataFrame:
     return b.by_shard(dealt, total, "word long, n long, ending int")
 
 
-def unit_bigrams(train: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """How often a unit follows a unit; unit 0 is the end of a text."""
-    units = 1 + len(frequent) + ENDINGS
+class Classes(NamedTuple):
+    """Class of each word of the vocabulary, whose hashes are sorted, and of all other words by their ending."""
+
+    words: np.ndarray
+    of_word: np.ndarray
+    of_ending: np.ndarray
+
+    def of(self, tokens: Tokens) -> np.ndarray:
+        """Class of each token; the end of a text is alone in class 0."""
+        at, known = _lookup(self.words, tokens.key)
+        own = self.of_ending[tokens.ending]
+        own[known] = self.of_word[at[known]]
+        own[tokens.key == END] = 0
+        return own
+
+
+def bigrams(train: DataFrame, classes: Classes, size: int) -> np.ndarray:
+    """How often one of ``size`` classes follows another."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(units * units, np.int64)
+        seen = np.zeros(size * size, np.int64)
         for batch in batches:
             for texts in b.chunks(batch.column(0)):
-                unit = units_of(_tokens(texts), frequent)
-                before = np.concatenate([[0], unit[:-1]])
-                seen += np.bincount(before * units + unit, minlength=units * units)
+                own = classes.of(_tokens(texts))
+                before = np.concatenate([[0], own[:-1]])
+                seen += np.bincount(before * size + own, minlength=size * size)
         there = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(seen[there])], ["pair", "n"])
 
     pairs = train.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found, out = pairs.toArrow(), np.zeros(units * units)
+    found, out = pairs.toArrow(), np.zeros(size * size)
     out[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(units, units)
+    return out.reshape(size, size)
+
 
+def moved(train: DataFrame, classes: Classes, step: np.ndarray, share: np.ndarray, shards: int) -> Classes:
+    """Each word of the vocabulary in the class that is likeliest between the classes of its neighbours.
 
-def units_of(tokens: Tokens, frequent: np.ndarray) -> np.ndarray:
-    at, known = _lookup(frequent, tokens.key)
-    unit = np.where(known, 1 + at, 1 + len(frequent) + tokens.ending)
-    return np.where(tokens.key == END, 0, unit)
+    ``step`` has the log probability of a class after a class, ``share`` that of one token among its class.
+    """
+    size, words = len(step), classes.words
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(words) * 2 * size, np.int32)
+        for batch in batches:
+            for texts in b.chunks(batch.column(0)):
+                tokens = _tokens(texts)
+                own, (at, known) = classes.of(tokens), _lookup(words, tokens.key)
+                beside = np.concatenate([[0], own[:-1]]), np.concatenate([own[1:], [0]])
+                for side, other in enumerate(beside):
+                    cells, n = np.unique((at * 2 + side)[known] * size + other[known], return_counts=True)
+                    seen[cells] += n.astype(np.int32)
+        rows = seen.reshape(len(words), 2 * size)
+        for first in range(0, len(words), SLICE):
+            row, cell = np.nonzero(part := rows[first : first + SLICE])
+            yield b.dealt(words[first + row], shards, cell=cell.astype(np.uint8), n=part[row, cell])
+
+    def choose(rows: pa.Table) -> pa.Table:
+        keys, at = np.unique(b.gathered(rows, "key", np.uint64), return_inverse=True)
+        cells = at * 2 * size + b.gathered(rows, "cell", np.uint8)
+        before, after = np.bincount(cells, b.gathered(rows, "n", np.int32), len(keys) * 2 * size).reshape(-1, 2, size).swapaxes(0, 1)
+        likely = before @ step + after @ step.T + before.sum(1, keepdims=True) * share
+        return pa.table({"word": keys.view(np.int64), "class": 1 + likely[:, 1:].argmax(1)})
+
+    dealt = train.select("text").mapInArrow(count, "shard int, key binary, cell binary, n binary")
+    found = b.by_shard(dealt, choose, "word long, class long").toArrow()
+    of_word = classes.of_word.copy()
+    of_word[np.searchsorted(words, found["word"].to_numpy().view(np.uint64))] = found["class"].to_numpy()
+    return classes._replace(of_word=of_word)
 
 
 def exchange(follows: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -151,41 +201,62 @@ def exchange(follows: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS)
 
 
 class Model(NamedTuple):
-    """Counts of the common words by hash, and log10 probabilities of class steps and classes."""
+    """Counts of the vocabulary, classes, and log10 probabilities of class steps and of a token in its class."""
 
-    words: np.ndarray
     n: np.ndarray
-    frequent: np.ndarray
-    group: np.ndarray
+    classes: Classes
     step: np.ndarray
     emit: np.ndarray
     tokens: int
     unseen: float
 
 
+def vocabulary(counts: DataFrame) -> Column:
+    """Tells the words to know by themselves: all that occur at least so often that few enough do."""
+    digits = F.length(F.bin("n"))
+    words, least = 0, 64
+    for row in sorted(counts.groupBy(digits.alias("digits")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        words += row.words
+        if words > VOCABULARY:
+            break
+        least = row.digits
+    return (digits >= least) | (F.col("word") == int(END))
+
+
 def trained(train: DataFrame, shards: int) -> Model:
     """The model of all texts in the column ``text``."""
     counts = written(word_counts(train, shards), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("n").alias("words")).first()
-    common = counts.where((F.col("n") >= COMMON * total.n) | (F.col("word") == int(END))).toArrow()
-    words, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    words, n = words[order := np.argsort(words)], n[order]
-    top = words[np.lexsort((words, -n))]
-    frequent = np.sort(top[top != END][:FREQUENT])
-    group = exchange(follows := unit_bigrams(train, frequent))
+    known = vocabulary(counts)
+    others = counts.where(~known).groupBy("ending").count().toArrow()
+    rare = np.bincount(others["ending"].to_numpy(), others["count"].to_numpy(), ENDINGS)
+    found = counts.where(known).toArrow()
+    words, n, ending = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy(), found["ending"].to_numpy()
+    words, n, ending = words[order := np.argsort(words)], n[order], ending[order]
+    top = np.lexsort((words, -n))
+    top = top[words[top] != END][:FREQUENT]
+    # Units: the end, the most frequent words, and the endings of all others.
+    units = Classes(words, 1 + len(top) + ending, 1 + len(top) + np.arange(ENDINGS))
+    units.of_word[top] = 1 + np.arange(len(top))
+    follows = bigrams(train, units, 1 + len(top) + ENDINGS)
+    group = exchange(follows)
+    classes = Classes(words, group[units.of_word], group[units.of_ending])
     member = np.eye(CLASSES)[group]
-    # Distinct words of each unit: the rare ones by their ending.
-    own = [int(w) for w in frequent.view(np.int64)] + [int(END)]
-    rare = counts.where(~F.col("word").isin(own)).groupBy("ending").count().toArrow()
-    distinct = np.ones(len(follows))
-    distinct[1 + len(frequent) :] = np.bincount(rare["ending"].to_numpy(), rare["count"].to_numpy(), ENDINGS)
     joint = member.T @ follows @ member
-    return Model(
-        words, n, frequent, group,
-        np.log10((joint + SMOOTHING) / (joint.sum(1, keepdims=True) + SMOOTHING * CLASSES)),
-        -np.log10(follows.sum(0) @ member + SMOOTHING * (distinct @ member + 1)),
-        total.n, -float(np.log10(total.n + SMOOTHING * (total.words + 1))),
-    )
+
+    def logs() -> tuple[np.ndarray, np.ndarray]:
+        own = classes.of_word[words != END]
+        distinct = np.bincount(own, minlength=CLASSES) + np.bincount(classes.of_ending, rare, CLASSES)
+        distinct[0] = 1
+        step = np.log10((joint + SMOOTHING) / (joint.sum(1, keepdims=True) + SMOOTHING * CLASSES))
+        return step, -np.log10(joint.sum(0) + SMOOTHING * (distinct + 1))
+
+    step, emit = logs()
+    for _ in range(MOVES):
+        classes = moved(train, classes, step, emit, shards)
+        joint = bigrams(train, classes, CLASSES)
+        step, emit = logs()
+    return Model(n, classes, step, emit, total.n, -float(np.log10(total.n + SMOOTHING * (total.words + 1))))
 
 
 def scored(df: DataFrame, trains: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -195,7 +266,7 @@ def scored(df: DataFrame, trains: Column, text: str = "text", key: str = "doc_id
     word counts alone, ``score`` under the class bigrams.  The key is a whole number or null; null
     texts count as empty.
 
-    One pass over the texts sums what the model and the common words give.  The other words are
+    One pass over the texts sums what the model and the vocabulary give.  The other words are
     dealt out by hash, each with a mark of its text; a shard sees all uses of a word, so it can count
     them itself and give each text its share.
     """
@@ -215,8 +286,8 @@ def scored(df: DataFrame, trains: Column, text: str = "text", key: str = "doc_id
                 whole = b.range_hash(b.range_sums(texts.data), texts.offsets[:-1], texts.offsets[1:])
                 # Tells apart rows with the same id and other texts, and texts without an id.
                 ref = np.where(missing[here], b.mix(~whole), ids[here] ^ (whole << np.uint64(48)))
-                own = model.group[units_of(tokens, model.frequent)]
-                at, known = _lookup(model.words, tokens.key)
+                own = model.classes.of(tokens)
+                at, known = _lookup(model.classes.words, tokens.key)
                 before = np.concatenate([[0], own[:-1]])
                 add = lambda v: np.bincount(tokens.text, v, size)
                 common = np.where(known, logs[at], 0) if len(logs) else np.zeros(len(own))

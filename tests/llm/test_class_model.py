@@ -17,9 +17,9 @@ def tokens(text):
     return [*re.findall(r"[^ \t-\r]+", low), None]
 
 
-@pytest.mark.parametrize("common", [1 / 262_144, 0.01, 2.0])
-def test_base_score(spark, monkeypatch, common):
-    monkeypatch.setattr(class_model, "COMMON", common)
+@pytest.mark.parametrize("words", [131_072, 20, 0])
+def test_base_score(spark, monkeypatch, words):
+    monkeypatch.setattr(class_model, "VOCABULARY", words)
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["the", "The", "É", "é", "x1", "of,", f"w{rng.randrange(80)}"]) for _ in range(rng.randrange(30)))
              for _ in range(60)]
@@ -56,6 +56,22 @@ def test_classes_predict_held_out_text(spark):
     assert gain > 0.8 * math.log10(2)  # which side comes next is known from the class before
 
 
+def test_words_beyond_the_most_frequent_get_their_own_class(spark, monkeypatch):
+    # Both sides share all endings, so that only a word's neighbours tell its side.
+    monkeypatch.setattr(class_model, "FREQUENT", 12)
+    rng = random.Random(4)
+    sides = [[f"{a}{i:03}" for i in range(60)] for a in ("left", "right")]
+    pick = lambda side: side[min(rng.randrange(60), rng.randrange(60))]
+    rows = [(i, " ".join(pick(sides[(i + k) % 2]) for k in range(60))) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    gain = {}
+    for moves in (0, class_model.MOVES):
+        monkeypatch.setattr(class_model, "MOVES", moves)
+        got = [r for r in class_model.scored(df, F.col("doc_id") % 5 != 0).collect() if r.held_out]
+        gain[moves] = sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got)
+    assert gain[class_model.MOVES] > max(0.8 * math.log10(2), 1.5 * gain[0]), gain
+
+
 def test_exchange_gain_is_exact():
     follows = np.random.default_rng(3).integers(0, 9, (14, 14)).astype(float)
 

@@ -148,7 +148,7 @@ def edge_gap_republish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the edge rows that never reached the raw topics and return their messages."""
     paths = edge_gaps.publish_gaps(_edge(spark, folder), _raw(spark, folder), new_run_dir(spark, "edge_gaps"))
     columns = "source_file string, id bigint, received_at timestamp, topic string, key string, value string"
-    return stored_columns(spark, paths["messages"], columns)
+    return stored_columns(spark, paths["messages"], columns).drop("day")
 
 
 def edge_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,7 +71,9 @@ def gaps(logs: DataFrame, raw: DataFrame, window_ms: int = DEDUP_TTL_MS) -> tupl
         envelope_value(F.col("edge_ingest_time")).alias("value"), _stretch(window_ms).alias("stretch"),
     )
     arrived = F.col("here") | (F.col("before") >= _time() - window_ms) | (F.col("after") <= _time() + window_ms)
-    missing = rows.join(arrivals(raw, window_ms), [*DEDUP_KEY, "stretch"], "left").where(~F.coalesce(arrived, F.lit(False)))
+    # Parsed rows look small to the planner, which would send all arrivals through the driver.
+    seen = arrivals(raw, window_ms).hint("merge")
+    missing = rows.join(seen, [*DEDUP_KEY, "stretch"], "left").where(~F.coalesce(arrived, F.lit(False)))
     messages = missing.select(*EDGE_KEY, F.col("edge_ingest_time").alias("received_at"), "topic", "key", "value")
     return messages.dropDuplicates(EDGE_KEY), aside.dropDuplicates(EDGE_KEY)
 

@@ -76,3 +76,12 @@ def test_without_raw_records(spark):
                                  "id bigint, received_at timestamp, topic string, tenant_id string, line_id string, "
                                  "process string, device_type string, metric string, payload string, source_file string")
     assert names(edge_gaps.gaps(logs, spark.createDataFrame([], MESSAGE_DDL))[0]) == [("gw-1", 1)]
+
+
+def test_arrivals_are_not_sent_through_the_driver(spark):
+    """Whatever size the planner expects of parsed records."""
+    raw = messages(spark, [envelope(payload=uplink())])
+    logs = spark.createDataFrame([], "id bigint, received_at timestamp, topic string, tenant_id string, line_id string, "
+                                 "process string, device_type string, metric string, payload string, source_file string")
+    plan = edge_gaps.gaps(logs, raw)[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -15,6 +15,9 @@ every earlier record is at most the TTL past an earlier anchor).  So:
    times) plus a small per-bucket table.
 3. The kept records are the successor chain from the key's first record,
    found by pointer doubling in about log2(buckets) rounds of joins.
+
+Every table here grows with the input, and parsed records look small to the
+planner, so the joins are merge joins: none is sent through the driver.
 """
 
 from __future__ import annotations
@@ -57,21 +60,21 @@ def dedup_large_keys(d: DataFrame, key: Sequence[str], order: Sequence[str], ttl
         "_next", F.min(F.when(F.col("_probe") == 0, F.col("_v"))).over(ahead)
     ).filter("_probe = 1").select(*key, F.col("_src").alias("_t"), "_next")
 
-    succ = (breakers.join(in_next, [*key, "_t"], "left").join(fallback, [*key, "_b"], "left")
+    succ = (breakers.join(in_next.hint("merge"), [*key, "_t"], "left").join(fallback.hint("merge"), [*key, "_b"], "left")
             .select(*key, "_t", F.coalesce("_next", "_fallback").alias("_j")))
     jump = succ.checkpoint(eager=True)
 
     longest = buckets.groupBy(*key).count().agg(F.max("count")).first()[0] or 1
     path = breakers.groupBy(*key).agg(F.min("_t").alias("_t")).checkpoint(eager=True)
     for _ in range(max(1, math.ceil(math.log2(longest + 1)))):
-        step = path.join(jump, [*key, "_t"]).filter(F.col("_j").isNotNull()).select(*key, F.col("_j").alias("_t"))
+        step = path.join(jump.hint("merge"), [*key, "_t"]).filter(F.col("_j").isNotNull()).select(*key, F.col("_j").alias("_t"))
         path = path.unionByName(step).distinct().checkpoint(eager=True)
-        a, b = jump.alias("a"), jump.alias("b")
+        a, b = jump.alias("a"), jump.alias("b").hint("merge")
         cond = reduce(lambda x, y: x & y, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in key]) & (
             F.col("a._j") == F.col("b._t"))
         jump = a.join(b, cond, "left").select(*[F.col(f"a.{c}") for c in key], F.col("a._t"),
                                               F.col("b._j").alias("_j")).checkpoint(eager=True)
 
-    marked = scanned.join(path.withColumn("_on_path", F.lit(True)), [*key, "_t"], "left")
+    marked = scanned.join(path.withColumn("_on_path", F.lit(True)).hint("merge"), [*key, "_t"], "left")
     return marked.withColumn("kept", F.col("_breaker") & F.coalesce(F.col("_on_path"), F.lit(False))).drop(
         "_prev", "_breaker", "_on_path")

@@ -75,7 +75,8 @@ def running_in_arrival_order(
         "_g", "_chunk",
         *[_AGG[kind](F.col(f"_tot_{name}")).over(before).alias(f"_carry_{name}") for name, (kind, _) in specs.items()],
     )
-    joined = d.join(carry, ["_g", "_chunk"], "inner")
+    # Both sides are partitioned alike; the planner may take the carry table for a small one, which it need not be.
+    joined = d.join(carry.hint("merge"), ["_g", "_chunk"], "inner")
     out = joined.withColumns(
         {name: _combine(kind, F.col(f"_carry_{name}"), F.col(f"_in_{name}")) for name, (kind, _) in specs.items()}
     )

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from telemetra.operators.dedup import dedup_ttl
+from telemetra.operators.dedup import dedup_ttl, dedup_ttl_in_parallel
 from tests.helpers import T0
 
 DDL = "`timestamp` timestamp, topic string, `partition` int, `offset` bigint, dev_eui string, f_cnt int, " \
@@ -102,3 +102,12 @@ def test_parser_large_key_route_matches_fold(spark):
     fold = parser_job.parse_raw(raw, carry=()).select(*cols)
     split = parser_job.parse_raw(raw, carry=(), large_key_rows=40, sample_fraction=1.0).select(*cols)
     assert sorted(map(tuple, fold.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+
+
+def test_large_keys_are_not_sent_through_the_driver(spark):
+    """Whatever size the planner expects of parsed records."""
+    data = [(T0, "t", 0, i, "a", 1, T0 + dt.timedelta(minutes=20 * i)) for i in range(4)]
+    decided = dedup_ttl_in_parallel(spark.createDataFrame(data, DDL))
+    plan = decided._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [r.kept for r in decided.orderBy("offset").collect()] == [True, False, True, False]

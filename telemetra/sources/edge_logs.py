@@ -60,7 +60,7 @@ def scan_edge_logs(spark: SparkSession, path: str | list[str], start=None, cutof
         raw = raw.filter(text >= F.lit(_text_bound(_instant(start) - _OFFSET_SLACK)))
     if cutoff is not None:
         raw = raw.filter(text < F.lit(_text_bound(_instant(cutoff) + _OFFSET_SLACK)))
-    logs = spread(raw).withColumn("received_at", parse_instant(text, lenient=True)).select(*EDGE_LOG_COLUMNS)
+    logs = spread(raw, "source_file", "id").withColumn("received_at", parse_instant(text, lenient=True)).select(*EDGE_LOG_COLUMNS)
     return restrict_range(logs, start, cutoff) if (start is not None or cutoff is not None) else logs
 
 

@@ -32,6 +32,7 @@ def ttl_dedup_processor(order: list[str], ttl_ms: int, evict_after_ms: int | Non
     The class is built here, not at module level, so that it travels to the
     Python workers by value and they need not import this package.
     """
+    import numpy as np
     import pandas as pd
     from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
@@ -40,11 +41,14 @@ def ttl_dedup_processor(order: list[str], ttl_ms: int, evict_after_ms: int | Non
             self.anchors = handle.getMapState("anchors", "dev_eui string, f_cnt int", "anchor long", evict_after_ms)
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            pdf = pd.concat(list(rows), ignore_index=True).sort_values(order, kind="mergesort")
+            # Only what decides is put together and sorted; the rows themselves stay in the pieces they came in.
+            pieces = list(rows)
+            deciding = list(dict.fromkeys([*order, "dev_eui", "f_cnt", TIME_MS]))
+            pdf = pd.concat([p[deciding] for p in pieces], ignore_index=True).sort_values(order, kind="mergesort")
             known: dict = {}
             changed: set = set()
-            kept = []
-            for dev, cnt, t in zip(pdf["dev_eui"].tolist(), pdf["f_cnt"].tolist(), pdf[TIME_MS].tolist()):
+            kept = np.zeros(len(pdf), bool)
+            for row, dev, cnt, t in zip(pdf.index, pdf["dev_eui"], pdf["f_cnt"], pdf[TIME_MS]):
                 k = (dev, int(cnt))
                 if k not in known:
                     stored = self.anchors.getValue(k) if self.anchors.containsKey(k) else None
@@ -53,12 +57,14 @@ def ttl_dedup_processor(order: list[str], ttl_ms: int, evict_after_ms: int | Non
                 if anchor is None or t - anchor > ttl_ms:
                     known[k] = int(t)
                     changed.add(k)
-                    kept.append(True)
-                else:
-                    kept.append(False)
+                    kept[row] = True
             for k in changed:
                 self.anchors.updateValue(k, (known[k],))
-            yield pdf.assign(kept=kept).drop(columns=[TIME_MS, BUCKET])
+            del pdf
+            begin = 0
+            for piece in pieces:
+                yield piece.drop(columns=[TIME_MS, BUCKET]).assign(kept=kept[begin : begin + len(piece)])
+                begin += len(piece)
 
         def close(self) -> None:
             pass

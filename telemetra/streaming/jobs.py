@@ -19,6 +19,7 @@ from telemetra.operators.kpi import (
     tumbling_window,
     window_aggregates,
 )
+from telemetra.operators.dedup import DEDUP_KEY, RAW_ARRIVAL
 from telemetra.operators.parse import classify, parse_envelope, parse_records_after_envelope
 from telemetra.plans import parser_job
 from telemetra.schemas import EDGE_LOG_COLUMNS
@@ -41,7 +42,9 @@ def parsed_stream(raw_messages: DataFrame) -> DataFrame:
 
 def dedup_decisions_stream(raw_messages: DataFrame, run_dir: str, evict_after_ms: int | None = None) -> str:
     """Run the streaming dedup; the output folder holds (topic, partition, offset, kept)."""
-    decided = dedup_stream(parsed_stream(raw_messages), evict_after_ms=evict_after_ms)
+    # The processor gets whole rows, so they hold no more than the decision needs.
+    needed = parsed_stream(raw_messages).select(*RAW_ARRIVAL, *DEDUP_KEY, "edge_ingest_time", "parse_error")
+    decided = dedup_stream(needed, evict_after_ms=evict_after_ms)
     return run_to_parquet(decided.select(*POSITION, "kept"), run_dir)
 
 

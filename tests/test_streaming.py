@@ -2,12 +2,14 @@
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from telemetra.plans import on_tables
 from telemetra.sources.topics import read_message_stream
+from telemetra.streaming.dedup_stream import BUCKET, TIME_MS, ttl_dedup_processor
 from telemetra.streaming.jobs import dedup_decisions_stream, edge_log_stream, kpi_updates_stream, last_values
 from telemetra.streaming.runner import run_to_parquet
 
@@ -132,3 +134,18 @@ def test_realtime_publish_replays_nothing_twice(spark, small, tmp_path):
     assert written.groupBy("source_file", "id", "value").count().filter("count > 1").count() == \
         on_tables.scan_edge_logs(spark, small).groupBy("source_file", "id", "payload").count() \
         .filter("count > 1").count()
+
+
+def test_dedup_keeps_rows_in_the_pieces_they_came_in():
+    """Rows are decided in arrival order over all pieces of a call, but never copied into one."""
+    class Anchors(dict):
+        containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+
+    processor = ttl_dedup_processor(["offset"], 30, None)
+    processor.anchors = Anchors({("b", 1): (100,)})
+    piece = lambda *rows: pd.DataFrame(rows, columns=["offset", "dev_eui", "f_cnt", TIME_MS, BUCKET]).assign(value="text")
+    pieces = [piece((3, "a", 1, 40, 0), (0, "a", 1, 0, 0)), piece((2, "a", 1, 30, 0), (1, "b", 1, 120, 0), (4, "b", 1, 131, 0))]
+    got = list(processor.handleInputRows((0,), iter(pieces), None))
+    assert [g.kept.tolist() for g in got] == [[True, True], [False, False, True]]
+    assert [g.columns.tolist() for g in got] == [["offset", "dev_eui", "f_cnt", "value", "kept"]] * 2
+    assert processor.anchors == {("a", 1): (40,), ("b", 1): (131,)}

@@ -132,10 +132,15 @@ def shingles(word_hash: np.ndarray, text: np.ndarray, n_texts: int, width: int =
     return found, np.searchsorted(owner, np.arange(n_texts + 1))
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    return rows.nbytes.to_bytes(8, "little") + pa.compress(rows.tobytes(), codec="zstd", asbytes=True)
+
+
 def dealt(key: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
     """A row per shard that has keys: its number and, as bytes, the key and columns of its entries.
 
-    Columns of text have two dimensions, a row of bytes for each entry.
+    Columns of text have two dimensions, a row of bytes for each entry; they are packed, and ``gathered_text``
+    reads them.
     """
     shard = (key % U64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
@@ -143,7 +148,7 @@ def dealt(key: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch
     begin = np.flatnonzero(np.diff(shard, prepend=-1))
     end = [*begin[1:], len(shard)]
     # Bytes of the same weight stand together, which compresses well.
-    planes = lambda v: (v if v.ndim == 2 else v.view(np.uint8).reshape(len(v), -1).T).tobytes()
+    planes = lambda v: _packed(v) if v.ndim == 2 else v.view(np.uint8).reshape(len(v), -1).T.tobytes()
     cut = lambda v: pa.array([planes(v[a:b]) for a, b in zip(begin, end)], pa.binary())
     return pa.RecordBatch.from_arrays(
         [pa.array(shard[begin], pa.int32()), *map(cut, columns.values())], ["shard", *columns]
@@ -157,6 +162,12 @@ def gathered(table: pa.Table, name: str, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(parts)).view(dtype).ravel() if parts else np.zeros(0, dtype)
 
 
+def gathered_text(table: pa.Table, name: str, width: int) -> np.ndarray:
+    """All entries of a column of text that ``dealt`` made, ``width`` bytes each."""
+    unpacked = lambda v: pa.decompress(v[8:], int.from_bytes(v[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(b"".join(unpacked(v) for v in table[name].to_pylist() if v), np.uint8).reshape(-1, width)
+
+
 def by_shard(df: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``work`` on all rows of each shard."""
     return df.groupBy("shard").applyInArrow(work, schema)

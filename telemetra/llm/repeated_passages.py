@@ -31,6 +31,11 @@ ANCHOR = 20
 SIDE = PASSAGE - ANCHOR
 #: Symbols below this are no bytes: the end of a shard's text, and the end of one surrounding.
 _BYTES = 2
+#: About how many surroundings have their suffixes sorted together.
+TOGETHER = 20_000
+#: The part of an anchor's hash that is sent to find shared ones.  Where two anchors agree in it by chance,
+#: their surroundings are compared for nothing.
+MARK = np.uint64(2**40 - 1)
 
 
 def _reach(values: np.ndarray, width: int, smallest: bool) -> np.ndarray:
@@ -75,7 +80,7 @@ def _spread(ids: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
-    """``id`` and ``anchor`` of each anchor that documents with different ids hold."""
+    """``id`` and ``anchor`` (its ``MARK`` bits) of each anchor that documents with different ids hold."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,6 +89,7 @@ def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
                 _, found, owner = anchors(texts)
                 if not len(found):
                     continue
+                found = found & MARK
                 own = ids[texts.first + owner]
                 order = np.lexsort((own, found))
                 found, own = found[order], own[order]
@@ -143,7 +149,7 @@ def _surroundings(rows: DataFrame, shards: int) -> DataFrame:
                 size = len(texts.offsets) - 1
                 wanted = np.unique(batch["anchors"].slice(texts.first, size).flatten().to_numpy()).view(np.uint64)
                 at, found, owner = anchors(texts)
-                use = np.isin(found, wanted)
+                use = np.isin(found & MARK, wanted)
                 at, found, owner = at[use], found[use], owner[use]
                 padded = np.pad(texts.data, (SIDE, PASSAGE))
                 begin, end = texts.offsets[owner], texts.offsets[owner + 1]
@@ -206,6 +212,17 @@ def earliest_holder(key: np.ndarray, ids: np.ndarray, n_left: np.ndarray, n_righ
     return np.where(whole, first, none)[which]
 
 
+def pieces(key: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers in pieces of about ``size`` rows, where rows with the same key stay together.
+
+    Only surroundings of the same anchor are compared, so each piece is settled alone.
+    """
+    order = np.argsort(key, kind="stable")
+    begin = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+    cuts = np.unique(begin[np.searchsorted(begin, np.arange(size, len(key), size), side="right") - 1])
+    return np.split(order, cuts[cuts > 0])
+
+
 def repeated_spans(rows: DataFrame, shards: int) -> DataFrame:
     """``id``, ``start`` and ``end`` of byte ranges covered by passages of documents with smaller ids.
 
@@ -219,14 +236,18 @@ def repeated_spans(rows: DataFrame, shards: int) -> DataFrame:
             return known
         key, ids, at = (b.gathered(table, c, t) for c, t in (("key", np.uint64), ("id", np.int64), ("at", np.int32)))
         n_left, n_right = b.gathered(table, "n_left", np.uint8), b.gathered(table, "n_right", np.uint8)
-        sides = np.frombuffer(b"".join(table["sides"].to_pylist()), np.uint8).reshape(-1, 2 * SIDE)
-        again = earliest_holder(key, ids, n_left, n_right, sides) < ids[:, None]
-        # Neighbouring places make one range.
-        edge = np.diff(np.pad(again, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        row, first = np.nonzero(edge == 1)
-        last = np.nonzero(edge == -1)[1] - 1
-        begin = at[row].astype(np.int64) - SIDE
-        return pa.concat_tables([known, pa.table({"id": ids[row], "start": begin + first, "end": begin + last + PASSAGE})])
+        sides = b.gathered_text(table, "sides", 2 * SIDE)
+        found = [known]
+        for part in pieces(key, TOGETHER):
+            own = ids[part]
+            again = earliest_holder(key[part], own, n_left[part], n_right[part], sides[part]) < own[:, None]
+            # Neighbouring places make one range.
+            edge = np.diff(np.pad(again, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+            row, first = np.nonzero(edge == 1)
+            last = np.nonzero(edge == -1)[1] - 1
+            begin = at[part][row].astype(np.int64) - SIDE
+            found.append(pa.table({"id": own[row], "start": begin + first, "end": begin + last + PASSAGE}))
+        return pa.concat_tables(found)
 
     return b.by_shard(_surroundings(rows, shards), find, "id long, start long, end long")
 
@@ -262,14 +283,17 @@ def without_repeats(df: DataFrame, text: str = "text", key: str = "doc_id") -> D
     ranges = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("r"))
     changed = rows_of(known, spans, "id").join(ranges, "id")
     changed = changed.select("id", F.xxhash64("text").alias("h"), cut("text", "r.start", "r.end").alias("cut"))
-    one = changed.groupBy("id").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.first("cut").alias("cut"))
-    one = one.where("low = high").select("id", "cut.*")
+    # One value each, so that who does not ask for ``kept`` does not have it shuffled.
+    values = {"n_removed": F.col("cut.n_removed"), "n_spans": F.col("cut.n_spans"), "kept": F.col("cut.kept"), "cut_sha256": F.sha2("cut.kept", 256)}
+    changed = changed.select("id", "h", *[value.alias(name) for name, value in values.items()])
+    one = changed.groupBy("id").agg(F.min("h").alias("low"), F.max("h").alias("high"), *[F.first(c).alias(c) for c in values])
+    one = one.where("low = high").drop("low", "high")
     whole = rows.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
     return whole.join(one, "id", "left").select(
         F.col("id").alias(key),
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce(F.sha2("kept", 256), "whole").alias("kept_sha256"),
+        F.coalesce("cut_sha256", "whole").alias("kept_sha256"),
         "kept",
     )

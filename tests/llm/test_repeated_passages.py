@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +64,13 @@ def test_keys_and_empty_table(spark):
     got = sorted(((r.doc_id or 0, r.n_removed) for r in repeated_passages.without_repeats(df).collect()))
     assert got == [(0, 0), (1, 0), (2, 64), (2, 64), (3, 0), (3, 0)]
     assert repeated_passages.without_repeats(df.limit(0)).collect() == []
+
+
+def test_suffixes_are_sorted_in_pieces_of_bounded_size():
+    """A shard is settled a few anchors at a time; the rows of one anchor stay together."""
+    rng = np.random.default_rng(0)
+    key = rng.integers(0, 40, 1000).astype(np.uint64)
+    parts = repeated_passages.pieces(key, 100)
+    assert sorted(np.concatenate(parts)) == list(range(1000)) and max(map(len, parts)) <= 100 + np.bincount(key.astype(int)).max()
+    assert sum(len(set(key[p])) for p in parts) == len(set(key))
+    assert [len(p) for p in repeated_passages.pieces(np.zeros(300, np.uint64), 100)] == [300]

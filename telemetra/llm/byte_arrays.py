@@ -142,9 +142,13 @@ def dealt(key: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch
     Columns of text have two dimensions, a row of bytes for each entry; they are packed, and ``gathered_text``
     reads them.
     """
-    shard = (key % U64(shards)).astype(np.int32)
+    return dealt_to((key % U64(shards)).astype(np.int32), key=key, **columns)
+
+
+def dealt_to(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """What ``dealt`` makes, for entries whose shards are known."""
     order = np.argsort(shard, kind="stable")
-    shard, columns = shard[order], {"key": key[order]} | {k: v[order] for k, v in columns.items()}
+    shard, columns = shard[order], {k: v[order] for k, v in columns.items()}
     begin = np.flatnonzero(np.diff(shard, prepend=-1))
     end = [*begin[1:], len(shard)]
     # Bytes of the same weight stand together, which compresses well.

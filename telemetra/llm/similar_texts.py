@@ -1,7 +1,8 @@
 """Near-duplicate texts: an exact Jaccard join of word shingles through a token-group matrix.
 
-1. Every text sends out the first part of its shingles in one common order, widespread ones last.
-   Two texts that are similar enough share a known number of them (``needed``).
+1. Every text sends out the first part of its shingles in one common order, frequent ones last.  So few
+   texts meet at a shingle, however many there are.  Two texts that are similar enough share a known
+   number of the sent ones (``needed``).
 2. Texts are partitioned into groups: each joins the smallest text with which it shares most of these
    shingles, if the two are really similar.  Large groups of copies fall together here, each text
    after one comparison.
@@ -19,19 +20,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm import byte_arrays as b
 from telemetra.llm.components import components
-from telemetra.llm.work_tables import rows_of, shard_count, written
+from telemetra.llm.work_tables import FILTER_BITS, filter_of, is_set, rows_of, shard_count, written
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
 PERCENT = 75
 #: One more shared shingle is asked for, and sent, for so many shingles of a text.
 PER_EXTRA = 20
-#: How many widespread shingles the common order puts last.  The order affects time only.
+#: Shingles of so many texts are frequent: the common order puts them after all others.  The order affects time only.
+FREQUENT = 16
+#: How many of the most frequent shingles stand last of all.
 WIDESPREAD = 100_000
 #: About how many shingles of members, and of texts that ask, meet in one block.
 BLOCK = 500_000
@@ -67,29 +71,49 @@ def shared_at_least(n: Column, m: Column) -> Column:
     return F.ceil((n + m) * PERCENT / (100 + PERCENT)) - F.greatest(unsent(n), unsent(m))
 
 
-def profile(rows: DataFrame) -> DataFrame:
-    """``id`` and ``n`` (distinct shingles) of each text, and ``shingle`` and ``n`` (texts) of locally common ones."""
+def _short(shingle: np.ndarray, shards: int) -> np.ndarray:
+    """Shorter names of shingles, by which they are counted: 32 bits within each shard."""
+    return shingle % b.U64(shards << 32)
+
+
+def profile(rows: DataFrame, shards: int) -> DataFrame:
+    """``id`` and ``n`` (distinct shingles) of each text, and ``short`` name and ``n`` (texts) of frequent shingles."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in b.chunks(batch["text"]):
                 found, begin = _shingled(texts)
                 size = len(begin) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(texts.first, size), pa.nulls(size, pa.int64()), pa.array(np.diff(begin))], names
-                )
-                shingle, n = np.unique(found, return_counts=True)
-                many = n >= max(3, size // 500)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(many.sum(), pa.int64()), pa.array(shingle[many].view(np.int64)), pa.array(n[many])], names
-                )
-
-    names = ["id", "shingle", "n"]
-    return rows.mapInArrow(measure, "id long, shingle long, n long")
-
-
-def shared_shingles(rows: DataFrame, widespread: np.ndarray, shards: int) -> DataFrame:
-    """``shingle``, ``id`` and ``n`` of each sent shingle that two or more texts send, with the smallest ``leader``."""
+                shard = pa.array((np.arange(size) % shards).astype(np.int32))
+                ids = batch["id"].slice(texts.first, size)
+                yield pa.RecordBatch.from_arrays([shard, pa.nulls(size, pa.binary()), ids, pa.array(np.diff(begin))], names)
+                short = _short(found, shards)
+                sent = b.dealt_to((short % b.U64(shards)).astype(np.int32), rest=(short // b.U64(shards)).astype(np.uint32))
+                none = pa.nulls(len(sent), pa.int64())
+                yield pa.RecordBatch.from_arrays([*sent.columns, none, none], names)
+
+    def count(table: pa.Table) -> pa.Table:
+        texts = table.filter(pc.is_null(table["rest"]))
+        rest, n = np.unique(b.gathered(table, "rest", np.uint32), return_counts=True)
+        rest, n = rest[n >= FREQUENT].astype(np.int64), n[n >= FREQUENT]
+        short = pa.array(rest * shards + table["shard"][0].as_py())
+        frequent = pa.table({"id": pa.nulls(len(n), pa.int64()), "short": short, "n": n})
+        none = pa.nulls(len(texts), pa.int64())
+        return pa.concat_tables([pa.table({"id": texts["id"], "short": none, "n": texts["n"]}), frequent])
+
+    names = ["shard", "rest", "id", "n"]
+    dealt = rows.mapInArrow(measure, "shard int, rest binary, id long, n long")
+    return b.by_shard(dealt, count, "id long, short long, n long")
+
+
+def shared_shingles(rows: DataFrame, frequent: DataFrame, shards: int) -> DataFrame:
+    """``shingle``, ``id`` and ``n`` of each sent shingle that two or more texts send, with the smallest ``leader``.
+
+    ``frequent`` has the ``short`` names of frequent shingles and their number ``n`` of texts.
+    """
+    often = filter_of(F.col("short") % FILTER_BITS, frequent)
+    widespread = frequent.orderBy(F.desc("n"), "short").limit(WIDESPREAD).select("short").toArrow()
+    widespread = widespread["short"].to_numpy().view(np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +122,9 @@ def shared_shingles(rows: DataFrame, widespread: np.ndarray, shards: int) -> Dat
                 found, begin = _shingled(texts)
                 n = np.diff(begin)
                 owner = np.repeat(np.arange(len(n)), n)
-                order = np.argsort(2 * owner + np.isin(found, widespread), kind="stable")
+                late = is_set(often, (found % b.U64(FILTER_BITS)).astype(np.int64)).astype(np.int64)
+                late[late > 0] += np.isin(_short(found[late > 0], shards), widespread)
+                order = np.argsort(3 * owner + late, kind="stable")
                 first = np.arange(len(found)) - begin[owner] < _sent(n)[owner]
                 found, owner = found[order][first], owner[first]
                 if len(found):
@@ -196,11 +222,10 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     count as one document that is linked as any of its texts is.  Texts without words have no links.
     """
     rows = df.select(df[key].cast("long").alias("id"), df[text].alias("text"))
-    measured = written(profile(rows), "shingle-profile")
-    common = measured.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = common.orderBy(F.desc("n"), "shingle").limit(WIDESPREAD).select("shingle").toArrow()
-    widespread = common["shingle"].to_numpy().view(np.uint64)
-    shared = written(shared_shingles(rows, widespread, 4 * shard_count(df)), "shared-shingles")
+    shards = 4 * shard_count(df)
+    measured = written(profile(rows, shards), "shingle-profile")
+    frequent = measured.where("short is not null")
+    shared = written(shared_shingles(rows, frequent, shards), "shared-shingles")
 
     # The smallest text that shares most with a text leads it, if it can be similar at all.
     shares = shared.groupBy("id", "leader").agg(F.count("*").alias("both"), F.first("n").alias("n"))
@@ -237,7 +262,7 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     second = written(linked_to_groups(opened, members, rows), "links-to-groups")
 
     found = components(first.union(second)).select(F.col("node").alias("id"), "component")
-    sizes = measured.where("shingle is null").select("id", F.col("n").alias("n_shingles"))
+    sizes = measured.where("short is null").select("id", F.col("n").alias("n_shingles"))
     return sizes.join(found, "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )

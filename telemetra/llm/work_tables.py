@@ -31,22 +31,32 @@ def shard_count(df: DataFrame, per_split: int = 1) -> int:
 FILTER_BITS = 1 << 26
 
 
+def filter_of(places: Column, df: DataFrame) -> np.ndarray:
+    """Bitmap of ``FILTER_BITS`` bits, as bytes, in which those at ``places`` (from 0) of ``df`` are set."""
+    parts = df.select((places + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator():
+        own = np.frombuffer(row.bits, np.uint8)
+        bits[(row.part - 1) * len(own) : row.part * len(own)] = own
+    return bits
+
+
+def is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bits at these places are set."""
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
 def may_hold(keys: DataFrame, name: str) -> Callable[[Column], Column]:
     """Tells whether a value may be among the column ``name`` of ``keys``; false is certain.
 
     A bitmap of hashed keys decides.  With very many keys it is true more often.
     """
-    place = lambda value: F.pmod(F.xxhash64(value), F.lit(FILTER_BITS)) + 1
-    parts = keys.select(place(F.col(name)).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator():
-        own = np.frombuffer(row.bits, np.uint8)
-        bits[(row.part - 1) * len(own) : row.part * len(own)] = own
+    place = lambda value: F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
+    bits = filter_of(place(F.col(name)), keys)
 
     @F.pandas_udf("boolean")
     def possible(places: pd.Series) -> pd.Series:
-        at = places.to_numpy() - 1
-        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+        return pd.Series(is_set(bits, places.to_numpy()))
 
     return lambda value: possible(place(value))
 

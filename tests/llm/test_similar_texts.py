@@ -51,6 +51,17 @@ def test_groups_equal_brute_force(spark, seed):
     assert len({r[2] for r in got}) < len(got)
 
 
+def test_texts_do_not_meet_at_a_passage_that_many_quote(spark, monkeypatch):
+    """Texts alike in one passage only: few in each part of the table quote it, many in all of it."""
+    passage = [f"p{i}" for i in range(30)]
+    rows = [(i, " ".join([f"a{i}-{k}" for k in range(30)] + passage + [f"b{i}-{k}" for k in range(30)])) for i in range(40)]
+    tables, written = {}, similar_texts.written
+    monkeypatch.setattr(similar_texts, "written", lambda df, name: tables.setdefault(name, written(df, name)))
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 20), "doc_id long, text string")
+    assert {tuple(r) for r in similar_texts.similar_groups(df).collect()} == {(i, 86, i) for i, _ in rows}
+    assert tables["shared-shingles"].count() == 0
+
+
 def test_keys_and_empty_table(spark):
     rows = [(None, "a b"), (7, "a b", ), (7, "a b"), (9, "x y")]
     df = spark.createDataFrame(rows, "doc_id long, text string")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm import byte_arrays as b
+from telemetra.settings import ensure_text_settings
 
 TRIGRAMS = 1 << 14
 #: How much of each language's trigram likelihood comes from the letters of all texts.
@@ -129,6 +130,7 @@ def identified(df: DataFrame, text: Column, declared: Column, host: Column, suff
     probability.  Nulls say nothing.  Rows without any evidence get the most common language and its share; both
     are null if no row declares a language.
     """
+    ensure_text_settings(df.sparkSession)
     made = ("language", "confidence")
     rows = df.select(
         F.struct(*[df[c] for c in df.columns if c not in made], F.lit(0).alias("_")).alias("row"),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from telemetra.llm import byte_arrays as b
 from telemetra.llm.components import components
 from telemetra.llm.work_tables import FILTER_BITS, filter_of, is_set, rows_of, shard_count, written
+from telemetra.settings import ensure_text_settings
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
@@ -221,6 +222,7 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     The key is a whole number.  A null key has no links and a null component.  Rows with the same key
     count as one document that is linked as any of its texts is.  Texts without words have no links.
     """
+    ensure_text_settings(df.sparkSession)
     rows = df.select(df[key].cast("long").alias("id"), df[text].alias("text"))
     shards = 4 * shard_count(df)
     measured = written(profile(rows, shards), "shingle-profile")

@@ -3,10 +3,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from telemetra.llm import similar_texts
 from telemetra.llm.components import components
+from telemetra.settings import TEXT_BATCH_BYTES
 
 
 def shingles(text):
@@ -62,6 +65,19 @@ def test_texts_do_not_meet_at_a_passage_that_many_quote(spark, monkeypatch):
     assert tables["shared-shingles"].count() == 0
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 5000).alias("text"))
+    assert similar_texts.similar_groups(texts).agg(F.max("component_id")).first()[0] == 0
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    got = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(got) > 15_000_000 and max(got) < 1.1 * TEXT_BATCH_BYTES
+
+
 def test_keys_and_empty_table(spark):
     rows = [(None, "a b"), (7, "a b", ), (7, "a b"), (9, "x y")]
     df = spark.createDataFrame(rows, "doc_id long, text string")

@@ -2,9 +2,9 @@
 
 Every string of ``PASSAGE`` bytes holds an anchor: its ``ANCHOR`` bytes with the smallest hash.  Equal
 strings have equal anchors, so only anchors that two or more documents hold matter.  Their
-surroundings are dealt out by anchor; each shard writes them into one text in which an anchor is a
-single symbol, sorts the suffixes by induction and reads off the common prefixes which strings are
-repeated and the smallest document that holds them.
+surroundings are dealt out by anchor; each shard writes those that differ into one text in which an
+anchor is a single symbol, sorts the suffixes by induction and reads off the common prefixes which
+strings are repeated and the smallest document that holds them.
 
 What equal texts close together in the input tell about each other is settled before anything is dealt
 out.  A shard gets few of the copies of a passage then, however many there are.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from telemetra.llm import byte_arrays as b
 from telemetra.llm.suffix_array import common_prefixes, suffix_array
 from telemetra.llm.work_tables import rows_of, shard_count, written
+from telemetra.settings import ensure_text_settings
 
 PASSAGE = 50
 ANCHOR = 20
@@ -178,38 +179,60 @@ def _surroundings(rows: DataFrame, shards: int) -> DataFrame:
     return rows.select("id", "text", "anchors").mapInArrow(send, f"shard int, {kinds}")
 
 
+def _new(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.append(True, values[1:] != values[:-1])
+
+
+def _by_suffixes(key: np.ndarray, ids: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Smallest id among the suffixes that share SIDE + 1 symbols, for the first SIDE + 1 places of each surrounding.
+
+    The suffixes from the anchors on are sorted first.  They induce the order of those that begin one place
+    earlier, and so on to the left.
+    """
+    size = len(key)
+    _, name = np.unique(key, return_inverse=True)
+    symbols = np.column_stack([name + 256 + _BYTES, sides[:, SIDE:] + np.int64(_BYTES), np.ones(size, np.int64)])
+    there = np.arange(SIDE + 2) <= n_right[:, None]
+    there[:, -1] = True
+    text = np.append(symbols[there], 0)
+    suffixes = suffix_array(text)
+    # Anchors are the largest symbols, so the suffixes that begin with one come last.
+    at_anchor = suffixes[-size:]
+    shared = common_prefixes(text, suffixes, text == 1)[at_anchor]
+    order = anchored = np.nonzero(there)[0][at_anchor]
+    left, right = np.zeros(size, np.int64), np.empty(size, np.int64)
+    first = np.empty((size, SIDE + 1), np.int64)
+    for taken in range(SIDE + 1):
+        if taken:
+            byte = sides[:, SIDE - taken]
+            order = order[np.argsort(byte[order], kind="stable")]
+            left[order] = np.cumsum(_new(byte[order]) | _new(left[order]))
+        # Neighbours with the same bytes on both sides begin with the same passage.
+        right[anchored] = np.cumsum(shared <= SIDE - taken)
+        begin = np.flatnonzero(_new(left[order]) | _new(right[order]))
+        holds = np.where(n_left >= taken, ids, np.iinfo(np.int64).max)[order]
+        first[order, SIDE - taken] = np.repeat(np.minimum.reduceat(holds, begin), np.diff(begin, append=size))
+    return first
+
+
 def earliest_holder(key: np.ndarray, ids: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """Smallest id that holds the passage from each of SIDE + 1 places before an anchor on.
 
     A row per surrounding; places from which no whole passage starts have the largest number.
     """
-    none = np.iinfo(np.int64).max
     # Equal surroundings are written once, for the smallest id.
     which, kept = _equal(key, ids, n_left, n_right, sides)
-    _, name = np.unique(key[kept], return_inverse=True)
-    symbols = np.concatenate(
-        [sides[kept, :SIDE] + np.int64(_BYTES), name[:, None] + 256 + _BYTES, sides[kept, SIDE:] + np.int64(_BYTES),
-         np.ones((len(kept), 1), np.int64)], axis=1,
-    )
-    place = np.arange(2 * SIDE + 2)
-    there = (place >= SIDE - n_left[kept, None]) & (place <= SIDE + n_right[kept, None])
-    there[:, -1] = True
-    text = np.append(symbols[there], 0)
-    row, column = np.nonzero(there)
-    order = suffix_array(text)
-    prefix = common_prefixes(text, order, text == 1)
-    # Suffixes that share SIDE + 1 symbols with their neighbour begin with the same passage.
-    apart = prefix[order] <= SIDE
-    group = np.cumsum(apart) - 1
-    holder = np.minimum.reduceat(np.append(ids[kept][row], none)[order], np.flatnonzero(apart))[group]
-    first = np.full(symbols.shape, none)
-    of = np.empty(len(text), np.int64)
-    of[order] = holder
-    first[row, column] = of[:-1]
-    first = first[:, : SIDE + 1]
-    start = place[: SIDE + 1]
+    first = np.repeat(ids[kept, None], SIDE + 1, axis=1)
+    # Where all surroundings of an anchor are equal, that id holds every passage; only others are sorted.
+    _, name, kinds = np.unique(key[kept], return_inverse=True, return_counts=True)
+    differ = kinds[name] > 1
+    if differ.any():
+        use = kept[differ]
+        first[differ] = _by_suffixes(key[use], ids[use], n_left[use], n_right[use], sides[use])
+    start = np.arange(SIDE + 1)
     whole = (start >= SIDE - n_left[kept, None]) & (start <= n_right[kept, None])
-    return np.where(whole, first, none)[which]
+    return np.where(whole, first, np.iinfo(np.int64).max)[which]
 
 
 def pieces(key: np.ndarray, size: int) -> list[np.ndarray]:
@@ -270,6 +293,7 @@ def without_repeats(df: DataFrame, text: str = "text", key: str = "doc_id") -> D
     ``kept`` is null where nothing was removed.  The key is a whole number.  Rows with a null key, and
     rows whose key comes with several texts, stay whole; null texts count as empty.
     """
+    ensure_text_settings(df.sparkSession)
     rows = df.select(df[key].cast("long").alias("id"), F.coalesce(df[text], F.lit("")).alias("text"))
     known, shards = rows.where(F.col("id").isNotNull()), 4 * shard_count(df)
     shared = written(shared_anchors(known, shards), "shared-anchors")

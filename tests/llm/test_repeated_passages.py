@@ -74,3 +74,19 @@ def test_suffixes_are_sorted_in_pieces_of_bounded_size():
     assert sorted(np.concatenate(parts)) == list(range(1000)) and max(map(len, parts)) <= 100 + np.bincount(key.astype(int)).max()
     assert sum(len(set(key[p])) for p in parts) == len(set(key))
     assert [len(p) for p in repeated_passages.pieces(np.zeros(300, np.uint64), 100)] == [300]
+
+
+def test_only_surroundings_that_differ_are_sorted(monkeypatch):
+    """Equal surroundings of an anchor need no sorting, others only from the anchor on; two that differ in their last byte share all passages but one."""
+    sizes, sort = [], repeated_passages.suffix_array
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda s: sizes.append(len(s)) or sort(s))
+    sides = np.full((6, 60), 97, np.uint8)
+    sides[5, 59] = 98
+    key, ids, whole = np.array([1, 1, 2, 2, 3, 3], np.uint64), np.array([7, 5, 4, 9, 2, 8]), np.full(6, 30, np.uint8)
+    first = repeated_passages.earliest_holder(key, ids, whole, whole, sides)
+    assert first[:, :30].tolist() == [[i] * 30 for i in (5, 5, 4, 4, 2, 2)]
+    assert first[:, 30].tolist() == [5, 5, 4, 4, 2, 8]
+    assert sizes == [2 * 32 + 1]
+    n_left = np.array([30, 30, 3, 3], np.uint8)
+    first = repeated_passages.earliest_holder(key[:4], ids[:4], n_left, whole[:4], sides[:4])
+    assert first[2:].tolist() == [[np.iinfo(np.int64).max] * 27 + [4] * 4] * 2 and len(sizes) == 1
